@@ -58,9 +58,10 @@ def dedupe_events(spark, root):
 def clean_events(spark, root):
     """Whole daily ETL: parse, deduplicate, enrich with browser, OS and place, drop the
     raw agent string, and write the events by day next to a quarantine and counts."""
+    from pyspark import StorageLevel
     out = run_dir(spark, "clean_events")
-    log = _log(spark, root)
-    events = _events(spark, root)
+    checked = al.with_query(al.with_line_check(_log(spark, root))).persist(StorageLevel.MEMORY_AND_DISK)
+    events = cs.dedupe_events(al.parse_checked(checked)).persist(StorageLevel.MEMORY_AND_DISK)
     agents = cs.enrich_user_agent(events.select("b_iev").where(F.col("b_iev").isNotNull()).distinct(),
                                   read_table(spark, root, "agent_rules"))
     enriched = (events.join(agents, "b_iev", "left")
@@ -68,9 +69,12 @@ def clean_events(spark, root):
                 .withColumn("day", day_of_ms(F.col("s_time")))
                 .drop("b_iev"))
     enriched = enriched.fillna(cs.UNKNOWN, subset=["country", "province", "city"])
-    write_and_read(al.reject_lines(log), f"{out}/quarantine")
-    write_and_read(al.etl_counts(log), f"{out}/counts")
-    return write_and_read(enriched, f"{out}/events", partition_by=["day"])
+    write_and_read(al.rejects_from_checked(checked), f"{out}/quarantine")
+    write_and_read(al.counts_from_checked(checked), f"{out}/counts")
+    table = write_and_read(enriched, f"{out}/events", partition_by=["day"])
+    checked.unpersist()
+    events.unpersist()
+    return table
 
 
 def sessionize(spark, root, gap_ms: int = 360_000):

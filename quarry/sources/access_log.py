@@ -58,14 +58,26 @@ def with_line_check(log: DataFrame) -> DataFrame:
 
 def parse_lines(log: DataFrame) -> DataFrame:
     """Typed event rows for the valid lines of ``log`` (copies are not removed here)."""
-    df = with_line_check(log).where(F.col("reason").isNull())
+    return parse_checked(with_line_check(log))
+
+
+def with_query(checked: DataFrame) -> DataFrame:
+    """Add ``_q``, the decoded query map of each valid line (null for rejected ones)."""
     query = F.substr(F.get("_f", 3), F.instr(F.get("_f", 3), "?") + 1)
+    return computed_once(checked, _q=F.when(F.col("reason").isNull(), last_wins(query_pairs(query))))
+
+
+def parse_checked(checked: DataFrame) -> DataFrame:
+    """Typed event rows for the valid lines of an output of ``with_line_check``
+    (optionally after ``with_query``)."""
+    if "_q" not in checked.columns:
+        checked = with_query(checked)
+    df = checked.where(F.col("reason").isNull())
     seconds = F.get("_f", 1).try_cast("decimal(38,18)")
     df = computed_once(
-        df.select("source_file", "line_no", "_f"),
+        df.select("source_file", "line_no", "_f", "_q"),
         ip=F.get("_f", 0),
         s_time=F.floor(seconds * 1000).try_cast("bigint"),
-        _q=last_wins(query_pairs(query)),
     ).where(F.col("s_time").isNotNull())
     cols = [F.col("source_file"), F.col("line_no"), F.col("ip"), F.col("s_time")]
     for k in NAMED_KEYS:
@@ -101,16 +113,26 @@ def landing_day(source_file: Column) -> Column:
 
 def etl_counts(log: DataFrame) -> DataFrame:
     """Per landing day: lines in, distinct, repeated, accepted, kept and rejected by reason."""
-    per_line = (log.groupBy("source_file", "line_no")
-                .agg(F.count(F.lit(1)).alias("copies"), F.first("line").alias("line")))
-    checked = with_line_check(per_line)
-    query = F.substr(F.get("_f", 3), F.instr(F.get("_f", 3), "?") + 1)
-    en = F.try_element_at(last_wins(query_pairs(query)), F.lit("en"))
-    checked = checked.withColumn("_kept", F.col("reason").isNull() & en.isin(*EVENT_KINDS))
-    return (checked.groupBy(landing_day(F.col("source_file")).alias("landing_day"))
+    return counts_from_checked(with_line_check(log))
+
+
+def counts_from_checked(checked: DataFrame) -> DataFrame:
+    """``etl_counts`` from an output of ``with_line_check`` over all landed rows."""
+    if "_q" not in checked.columns:
+        checked = with_query(checked)
+    marked = checked.select("source_file", "line_no", "reason", F.try_element_at("_q", F.lit("en")).alias("_en"))
+    per_line = (marked.groupBy("source_file", "line_no")
+                .agg(F.count(F.lit(1)).alias("copies"), F.first("reason").alias("reason"),
+                     F.first("_en").isin(*EVENT_KINDS).alias("_kept")))
+    return (per_line.groupBy(landing_day(F.col("source_file")).alias("landing_day"))
             .agg(F.sum("copies").alias("input_rows"),
                  F.count(F.lit(1)).alias("distinct_lines"),
                  (F.sum("copies") - F.count(F.lit(1))).alias("repeated_rows"),
                  F.count_if(F.col("reason").isNull()).alias("accepted"),
-                 F.count_if(F.col("_kept")).alias("kept"),
+                 F.count_if(F.coalesce(F.col("_kept"), F.lit(False))).alias("kept"),
                  *[F.count_if(F.col("reason") == r).alias(f"rejected_{r}") for r in REJECT_REASONS]))
+
+
+def rejects_from_checked(checked: DataFrame) -> DataFrame:
+    return (checked.where(F.col("reason").isNotNull()).select("source_file", "line_no", "line", "reason")
+            .dropDuplicates(["source_file", "line_no"]))

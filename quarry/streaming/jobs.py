@@ -162,22 +162,54 @@ def typed_passage_stream(spark: SparkSession, source: str, glob: str | None, wat
             .dropDuplicates([f"_{c}" for c in RAW_COLUMNS] + ["action_time"]))
 
 
+def _seconds(interval: str) -> int:
+    n, unit = interval.split()
+    return int(n) * {"second": 1, "seconds": 1, "minute": 60, "minutes": 60, "hour": 3600, "hours": 3600}[unit]
+
+
 def congestion(spark: SparkSession, source: str, out: str, glob: str | None = None, trigger: str | None = None,
                size: str = "300 seconds", slide: str = "5 seconds", watermark: str = "1 hour") -> DataFrame:
-    """Mean speed per monitor over sliding event-time windows; window updates go to the
-    sink and the state lives in the checkpoint."""
+    """Mean speed per monitor over sliding event-time windows.
+
+    The stream keeps one state row per (monitor, slide-long pane) instead of one per
+    window, a factor size/slide less state. Each micro-batch writes its updated panes,
+    then recomputes every window that holds one of them from the pane table and emits
+    those window updates.
+    """
+    size_s, slide_s = _seconds(size), _seconds(slide)
+    per = size_s // slide_s
     p = typed_passage_stream(spark, source, glob, watermark)
-    agg = (p.groupBy(F.window("action_time", size, slide).alias("w"), "monitor_id")
-           .agg(F.count(F.lit(1)).alias("passages"), F.sum("speed").cast("bigint").alias("speed_sum"))
-           .select("monitor_id", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                   "passages", "speed_sum"))
-    sink = f"{out}/windows"
-    start(agg.writeStream.outputMode("update").foreachBatch(BatchFolders(sink))
+    panes = (p.groupBy(F.window("action_time", slide).alias("w"), "monitor_id")
+             .agg(F.count(F.lit(1)).alias("passages"), F.sum("speed").cast("bigint").alias("speed_sum"))
+             .select("monitor_id", F.col("w.start").alias("pane"), "passages", "speed_sum"))
+    pane_table, window_table = f"{out}/panes", f"{out}/windows"
+    pane_schema = T.StructType([T.StructField("monitor_id", T.StringType()), T.StructField("pane", T.TimestampType()),
+                                T.StructField("passages", T.LongType()), T.StructField("speed_sum", T.LongType())])
+
+    def windows_of(pane_rows: DataFrame) -> DataFrame:
+        start = F.timestamp_seconds(F.unix_seconds("pane") - F.col("k") * slide_s)
+        return (pane_rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(per - 1))).alias("k"))
+                .select("monitor_id", start.alias("window_start"), "passages", "speed_sum"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{pane_table}/batch_id={batch_id}")
+        touched = windows_of(df).select("monitor_id", "window_start").distinct()
+        current = latest_rows(read_batches(spark, pane_table, pane_schema).where(F.col("batch_id") <= batch_id),
+                              ["monitor_id", "pane"])
+        sums = (windows_of(current).join(touched, ["monitor_id", "window_start"], "left_semi")
+                .groupBy("monitor_id", "window_start").agg(F.sum("passages").alias("passages"),
+                                                           F.sum("speed_sum").alias("speed_sum")))
+        (sums.select("monitor_id", "window_start",
+                     F.timestamp_seconds(F.unix_seconds("window_start") + size_s).alias("window_end"),
+                     "passages", F.col("speed_sum").cast("bigint"))
+         .write.mode("overwrite").parquet(f"{window_table}/batch_id={batch_id}"))
+
+    start(panes.writeStream.outputMode("update").foreachBatch(batch)
           .option("checkpointLocation", f"{out}/checkpoint"), trigger)
     schema = T.StructType([T.StructField("monitor_id", T.StringType()), T.StructField("window_start", T.TimestampType()),
                            T.StructField("window_end", T.TimestampType()), T.StructField("passages", T.LongType()),
                            T.StructField("speed_sum", T.LongType())])
-    final = latest_rows(read_batches(spark, sink, schema), ["monitor_id", "window_start"])
+    final = latest_rows(read_batches(spark, window_table, schema), ["monitor_id", "window_start"])
     return final.withColumn("mean_speed", F.col("speed_sum") / F.col("passages"))
 
 
