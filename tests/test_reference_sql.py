@@ -1,4 +1,5 @@
-"""Spark jobs against their reference SQL in DuckDB, on the sf0.01 tables."""
+"""Spark jobs against their reference SQL in DuckDB, on the sf0.01 tables and on the
+small tables with nulls, repeated rows and repeated keys."""
 
 import datetime as dt
 import decimal
@@ -63,19 +64,61 @@ def norm(v):
     return v
 
 
+SCALES = ["sf0.01", "odd"]
+
+
+@pytest.fixture(scope="module", params=SCALES)
+def scale(request):
+    return request.param
+
+
 @pytest.fixture(scope="module")
-def duck(data_dir):
+def duck(data_dir, scale):
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/sf0.01/{t}.parquet')")
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{data_dir}/{scale}/{t}.parquet')")
     return con
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, duck, data_dir, name):
+def test_matches_reference_sql(spark, duck, data_dir, scale, name):
     job, sql = CASES[name]
-    got_df = job(spark, f"{data_dir}/sf0.01")
+    got_df = job(spark, f"{data_dir}/{scale}")
+    got = sorted((tuple(norm(x) for x in r) for r in got_df.collect()), key=repr)
+    rel = duck.sql(sql)
+    want = sorted((tuple(norm(x) for x in r) for r in rel.fetchall()), key=repr)
+    assert [c.lower() for c in got_df.columns] == [c.lower() for c in rel.columns]
+    assert len(got) == len(want)
+    assert got == want
+
+
+def _click_cases():
+    from quarry.plans import clickstream as click
+    from quarry.plans import clickstream_sql as q
+    return {
+        "reject_lines": (click.reject_lines, q.REJECT_LINES_SQL),
+        "etl_counts": (click.etl_counts, q.ETL_COUNTS_SQL),
+        "active_users": (click.active_users, q.ACTIVE_USERS_SQL),
+        "new_users": (click.new_users, q.NEW_USERS_SQL),
+        "active_members": (click.active_members, q.ACTIVE_MEMBERS_SQL),
+        "session_stats": (click.session_stats, q.SESSION_STATS_SQL),
+        "user_view_depth": (click.user_view_depth, q.USER_VIEW_DEPTH_SQL),
+        "session_view_depth": (click.session_view_depth, q.SESSION_VIEW_DEPTH_SQL),
+        "page_pv_uv": (click.page_pv_uv, q.PAGE_PV_UV_SQL),
+        "hourly_active_users": (click.hourly_active_users, q.HOURLY_ACTIVE_USERS_SQL),
+        "date_dimension": (click.date_dimension, q.DATE_DIMENSION_SQL),
+    }
+
+
+CLICK = ["reject_lines", "etl_counts", "active_users", "new_users", "active_members", "session_stats",
+         "user_view_depth", "session_view_depth", "page_pv_uv", "hourly_active_users", "date_dimension"]
+
+
+@pytest.mark.parametrize("name", CLICK)
+def test_clickstream_matches_reference_sql(spark, duck, data_dir, scale, name):
+    job, sql = _click_cases()[name]
+    got_df = job(spark, f"{data_dir}/{scale}")
     got = sorted((tuple(norm(x) for x in r) for r in got_df.collect()), key=repr)
     rel = duck.sql(sql)
     want = sorted((tuple(norm(x) for x in r) for r in rel.fetchall()), key=repr)
