@@ -126,3 +126,31 @@ SELECT grain, calendar, CAST(year(calendar) AS INTEGER) AS year,
                  ELSE 0 END AS INTEGER) AS week,
        CAST(CASE WHEN grain IN ('week', 'day') THEN day(calendar) ELSE 0 END AS INTEGER) AS day
 FROM p"""
+
+
+TOTAL_USERS_SQL = EVENTS_CTE + """,
+daily AS (""" + NEW_USERS_SQL[len(EVENTS_CTE):] + """),
+last_day AS (SELECT max(day) AS d FROM ev),
+spans AS (SELECT platform, min(day) AS first FROM daily GROUP BY platform),
+spine AS (SELECT platform, CAST(unnest(generate_series(first, (SELECT d FROM last_day), INTERVAL 1 DAY)) AS DATE) AS day FROM spans)
+SELECT s.day, s.platform, coalesce(d.new_users, 0) AS new_users,
+       CAST(sum(coalesce(d.new_users, 0)) OVER (PARTITION BY s.platform ORDER BY s.day) AS BIGINT) AS total_users
+FROM spine s LEFT JOIN daily d USING (day, platform)"""
+
+NEW_MEMBERS_BODY = """
+mem AS (SELECT * FROM pev WHERE regexp_full_match(u_mid, '[0-9a-zA-Z]{1,32}')),
+firsts AS (SELECT u_mid, min(day) AS first_day FROM mem WHERE u_mid NOT IN (SELECT member_id FROM known_members) GROUP BY u_mid),
+new_rows AS (SELECT m.* FROM mem m JOIN firsts f ON m.u_mid = f.u_mid AND m.day = f.first_day),
+daily AS (SELECT day, CASE WHEN GROUPING(pl) = 1 THEN 'all' ELSE pl END AS platform, count(DISTINCT u_mid) AS new_members
+          FROM new_rows GROUP BY GROUPING SETS ((day, pl), (day)))"""
+
+NEW_MEMBERS_SQL = EVENTS_CTE + "," + NEW_MEMBERS_BODY + """
+SELECT * FROM daily"""
+
+TOTAL_MEMBERS_SQL = EVENTS_CTE + "," + NEW_MEMBERS_BODY + """,
+last_day AS (SELECT max(day) AS d FROM ev),
+spans AS (SELECT platform, min(day) AS first FROM daily GROUP BY platform),
+spine AS (SELECT platform, CAST(unnest(generate_series(first, (SELECT d FROM last_day), INTERVAL 1 DAY)) AS DATE) AS day FROM spans)
+SELECT s.day, s.platform, coalesce(d.new_members, 0) AS new_members,
+       CAST(sum(coalesce(d.new_members, 0)) OVER (PARTITION BY s.platform ORDER BY s.day) AS BIGINT) AS total_members
+FROM spine s LEFT JOIN daily d USING (day, platform)"""

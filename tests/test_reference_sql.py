@@ -45,7 +45,7 @@ CASES = {
 }
 
 TABLES = ["passages", "cameras", "areas", "call_records", "item_actions", "app_impressions", "app_history",
-          "embeddings", "documents", "access_log"]
+          "embeddings", "documents", "access_log", "known_members"]
 
 
 def norm(v):
@@ -108,11 +108,15 @@ def _click_cases():
         "page_pv_uv": (click.page_pv_uv, q.PAGE_PV_UV_SQL),
         "hourly_active_users": (click.hourly_active_users, q.HOURLY_ACTIVE_USERS_SQL),
         "date_dimension": (click.date_dimension, q.DATE_DIMENSION_SQL),
+        "total_users": (click.total_users, q.TOTAL_USERS_SQL),
+        "new_members": (click.new_members, q.NEW_MEMBERS_SQL),
+        "total_members": (click.total_members, q.TOTAL_MEMBERS_SQL),
     }
 
 
 CLICK = ["reject_lines", "etl_counts", "active_users", "new_users", "active_members", "session_stats",
-         "user_view_depth", "session_view_depth", "page_pv_uv", "hourly_active_users", "date_dimension"]
+         "user_view_depth", "session_view_depth", "page_pv_uv", "hourly_active_users", "date_dimension",
+         "total_users", "new_members", "total_members"]
 
 
 @pytest.mark.parametrize("name", CLICK)
