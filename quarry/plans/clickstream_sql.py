@@ -31,13 +31,14 @@ wide AS (SELECT source_file, line_no,
                 max(v) FILTER (WHERE k = 'en') AS en, max(v) FILTER (WHERE k = 'pl') AS pl,
                 max(v) FILTER (WHERE k = 'u_ud') AS u_ud, max(v) FILTER (WHERE k = 'u_sd') AS u_sd,
                 max(v) FILTER (WHERE k = 'u_mid') AS u_mid, max(v) FILTER (WHERE k = 'p_url') AS p_url,
-                max(v) FILTER (WHERE k = 'p_ref') AS p_ref
+                max(v) FILTER (WHERE k = 'p_ref') AS p_ref, max(v) FILTER (WHERE k = 'b_iev') AS b_iev
          FROM last GROUP BY ALL),
-parsed AS (SELECT v.source_file, v.line_no, v.ip, v.s_time, w.en, w.pl, w.u_ud, w.u_sd, w.u_mid, w.p_url, w.p_ref
+parsed AS (SELECT v.source_file, v.line_no, v.ip, v.s_time, w.en, w.pl, w.u_ud, w.u_sd, w.u_mid, w.p_url, w.p_ref, w.b_iev
            FROM valid v LEFT JOIN wide w USING (source_file, line_no)),
 ev AS (SELECT s_time, u_ud, u_mid, en,
               arg_min(pl, (source_file, line_no)) AS pl, arg_min(u_sd, (source_file, line_no)) AS u_sd,
               arg_min(p_url, (source_file, line_no)) AS p_url, arg_min(p_ref, (source_file, line_no)) AS p_ref,
+              arg_min(b_iev, (source_file, line_no)) AS b_iev,
               DATE '1970-01-01' + CAST(floor(s_time / 86400000) AS INTEGER) AS day,
               CAST(floor(s_time / 3600000) % 24 AS INTEGER) AS hour
        FROM parsed WHERE en IN ('e_l', 'e_pv', 'e_crt', 'e_cs', 'e_cr', 'e_e') GROUP BY s_time, u_ud, u_mid, en),
@@ -154,3 +155,50 @@ spine AS (SELECT platform, CAST(unnest(generate_series(first, (SELECT d FROM las
 SELECT s.day, s.platform, coalesce(d.new_members, 0) AS new_members,
        CAST(sum(coalesce(d.new_members, 0)) OVER (PARTITION BY s.platform ORDER BY s.day) AS BIGINT) AS total_members
 FROM spine s LEFT JOIN daily d USING (day, platform)"""
+
+AGENTS_CTE = """,
+agents AS (SELECT DISTINCT b_iev FROM parsed WHERE b_iev IS NOT NULL),
+hits AS (SELECT a.b_iev, r.target, r.rule_id, r.name,
+                coalesce(r.version, CASE r.version_group WHEN 1 THEN regexp_extract(a.b_iev, r.pattern, 1) WHEN 2 THEN regexp_extract(a.b_iev, r.pattern, 2) WHEN 3 THEN regexp_extract(a.b_iev, r.pattern, 3) WHEN 4 THEN regexp_extract(a.b_iev, r.pattern, 4) WHEN 5 THEN regexp_extract(a.b_iev, r.pattern, 5) WHEN 6 THEN regexp_extract(a.b_iev, r.pattern, 6) WHEN 7 THEN regexp_extract(a.b_iev, r.pattern, 7) WHEN 8 THEN regexp_extract(a.b_iev, r.pattern, 8) WHEN 9 THEN regexp_extract(a.b_iev, r.pattern, 9) END) AS version
+         FROM agents a JOIN agent_rules r ON regexp_matches(a.b_iev, r.pattern)),
+best AS (SELECT b_iev, target, arg_min(name, rule_id) AS name, arg_min(version, rule_id) AS version FROM hits GROUP BY ALL),
+ua AS (SELECT a.b_iev, b.name AS browser, b.version AS browser_version, o.name AS os, o.version AS os_version
+       FROM agents a LEFT JOIN best b ON a.b_iev = b.b_iev AND b.target = 'browser'
+                     LEFT JOIN best o ON a.b_iev = o.b_iev AND o.target = 'os')"""
+
+ENRICH_USER_AGENT_SQL = EVENTS_CTE + AGENTS_CTE + """
+SELECT b_iev, browser, browser_version, os, os_version FROM ua"""
+
+REFERRER_CTE = r""",
+refs AS (SELECT DISTINCT p_ref FROM ev WHERE p_ref IS NOT NULL AND regexp_matches(p_ref, '\S')),
+hosts AS (SELECT p_ref, lower(regexp_extract(CASE WHEN strpos(p_ref, '://') > 0 THEN p_ref ELSE 'http://' || p_ref END,
+                                             '://([^/?#:]*)', 1)) AS host FROM refs),
+matched AS (SELECT h.p_ref, min(r.id) AS id FROM hosts h JOIN referrer_rules r
+              ON r.id >= 3 AND ('http://' || h.host = r.url OR starts_with('http://' || h.host, r.url)
+                                OR regexp_full_match('http://' || h.host, r.url))
+            GROUP BY h.p_ref),
+src AS (SELECT h.p_ref, h.host,
+               CAST(CASE WHEN h.host = '' OR NOT regexp_full_match(h.host, '[a-z0-9.\-]+') OR h.host = 'shop.lumenmart.example' THEN 0
+                         ELSE coalesce(m.id, 2) END AS BIGINT) AS source_id
+        FROM hosts h LEFT JOIN matched m USING (p_ref))"""
+
+CLASSIFY_REFERRER_SQL = EVENTS_CTE + REFERRER_CTE + """
+SELECT p_ref, host, source_id FROM src"""
+
+INBOUND_STATS_SQL = EVENTS_CTE + REFERRER_CTE + r""",
+rows_ AS (SELECT e.*, s.source_id FROM pev e JOIN src s USING (p_ref)
+          WHERE e.en = 'e_pv' AND e.u_ud IS NOT NULL AND regexp_matches(e.u_ud, '\S')
+            AND e.u_sd IS NOT NULL AND regexp_matches(e.u_sd, '\S') AND s.source_id <> 0)
+SELECT day, CASE WHEN GROUPING(pl) = 1 THEN 'all' ELSE pl END AS platform,
+       CAST(CASE WHEN GROUPING(source_id) = 1 THEN 1 ELSE source_id END AS BIGINT) AS source_id,
+       count(DISTINCT u_ud) AS active_users, count(DISTINCT u_sd) AS sessions
+FROM rows_ GROUP BY GROUPING SETS ((day, pl, source_id), (day, pl), (day, source_id), (day))"""
+
+PAGE_VIEWS_SQL = EVENTS_CTE + AGENTS_CTE + r""",
+pvr AS (SELECT e.day, e.pl, coalesce(u.browser, 'unknown') AS browser,
+               CASE WHEN u.browser IS NULL THEN 'unknown' ELSE coalesce(u.browser_version, 'unknown') END AS browser_version
+        FROM pev e LEFT JOIN ua u ON e.b_iev = u.b_iev
+        WHERE e.en = 'e_pv' AND e.p_url IS NOT NULL AND regexp_matches(e.p_url, '\S'))
+SELECT day, CASE WHEN GROUPING(pl) = 1 THEN 'all' ELSE pl END AS platform, browser,
+       CASE WHEN GROUPING(browser_version) = 1 THEN 'all' ELSE browser_version END AS browser_version, count(*) AS pv
+FROM pvr GROUP BY GROUPING SETS ((day, pl, browser, browser_version), (day, pl, browser), (day, browser, browser_version), (day, browser))"""

@@ -45,7 +45,7 @@ CASES = {
 }
 
 TABLES = ["passages", "cameras", "areas", "call_records", "item_actions", "app_impressions", "app_history",
-          "embeddings", "documents", "access_log", "known_members"]
+          "embeddings", "documents", "access_log", "known_members", "agent_rules", "referrer_rules", "ip_ranges"]
 
 
 def norm(v):
@@ -111,12 +111,17 @@ def _click_cases():
         "total_users": (click.total_users, q.TOTAL_USERS_SQL),
         "new_members": (click.new_members, q.NEW_MEMBERS_SQL),
         "total_members": (click.total_members, q.TOTAL_MEMBERS_SQL),
+        "enrich_user_agent": (click.enrich_user_agent, q.ENRICH_USER_AGENT_SQL),
+        "page_views": (click.page_views, q.PAGE_VIEWS_SQL),
+        "classify_referrer": (click.classify_referrer, q.CLASSIFY_REFERRER_SQL),
+        "inbound_stats": (click.inbound_stats, q.INBOUND_STATS_SQL),
     }
 
 
 CLICK = ["reject_lines", "etl_counts", "active_users", "new_users", "active_members", "session_stats",
          "user_view_depth", "session_view_depth", "page_pv_uv", "hourly_active_users", "date_dimension",
-         "total_users", "new_members", "total_members"]
+         "total_users", "new_members", "total_members", "enrich_user_agent", "page_views", "classify_referrer",
+         "inbound_stats"]
 
 
 @pytest.mark.parametrize("name", CLICK)
