@@ -80,6 +80,7 @@ def sq_distance(a: Column, b: Column) -> Column:
 def label_centres(df: DataFrame, col: str, label: str, max_labels: int = 10_000) -> list:
     """Mean vector per label, collected after checking the label count is bounded."""
     n = _dims(df, col)
+    df = df.where(F.col(label).isNotNull() & F.col(col).isNotNull())
     means = df.groupBy(label).agg(*[F.avg(F.get(col, j).cast("double")).alias(f"m{j}") for j in range(n)])
     rows = bounded_rows(means, max_labels, "label centres")
     return sorted((r[label], [r[f"m{j}"] for j in range(n)]) for r in rows)
@@ -90,7 +91,7 @@ def assign_centroids(df: DataFrame, key: str, col: str, centres: Sequence) -> Da
     x = F.transform(col, lambda v: v.cast("double"))
     cands = F.array(*[F.struct(sq_distance(x, F.array(*[F.lit(float(v)) for v in vec])).alias("d"),
                                F.lit(int(lab)).alias("centre")) for lab, vec in centres])
-    best = F.array_min(cands)
+    best = F.when(F.col(col).isNotNull(), F.array_min(cands))
     return df.select(key, best["centre"].alias("centre"), F.sqrt(best["d"]).alias("distance"))
 
 
@@ -107,7 +108,8 @@ def knn_classify(train: DataFrame, queries: DataFrame, key: str, col: str, label
     import pandas as pd
 
     spark = train.sparkSession
-    q_all = queries.select(key, col).orderBy(key)
+    train = train.where(F.col(col).isNotNull())
+    q_all = queries.where(F.col(col).isNotNull()).select(key, col).orderBy(key)
     total = q_all.count()
     results = []
     for start in range(0, max(total, 1), chunk_rows):
@@ -141,6 +143,8 @@ def knn_classify(train: DataFrame, queries: DataFrame, key: str, col: str, label
         wv = Window.partitionBy("qid").orderBy(F.col("n").desc(), F.col("sd"), F.col("label"))
         results.append(votes.withColumn("r", F.row_number().over(wv)).where("r = 1")
                        .select(F.col("qid").alias(key), F.col("label").alias("prediction")))
+    if not results:
+        return queries.select(key, label, F.lit(None).cast("int").alias("prediction"))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
@@ -156,6 +160,7 @@ def prediction_metrics(pred: DataFrame, label: str = "label", prediction: str =
 
 
 def kmeans_fit(df: DataFrame, col: str, k: int, seed: int = 1, max_iter: int = 50):
+    df = df.where(F.col(col).isNotNull())
     data = df.withColumn("features", array_to_vector(F.transform(col, lambda v: v.cast("double"))))
     model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features",
                    predictionCol="cluster", distanceMeasure="euclidean").fit(data)
@@ -168,7 +173,7 @@ def kmeans_assign(df: DataFrame, key: str, col: str, k: int = 10, seed: int = 1,
         model.write().overwrite().save(save_to)
     centres = [(i, c.tolist()) for i, c in enumerate(model.clusterCenters())]
     x = F.transform(col, lambda v: v.cast("double"))
-    pred = model.transform(data)
+    pred = df.select(key).join(model.transform(data).select(key, col, "cluster"), key, "left")
     dist = F.array_min(F.array(*[F.struct(sq_distance(x, F.array(*[F.lit(float(v)) for v in vec])).alias("d"),
                                           F.lit(i).alias("c")) for i, vec in centres]))
     return pred.select(key, F.col("cluster").cast("int"), F.sqrt(dist["d"]).alias("distance"))
@@ -176,7 +181,8 @@ def kmeans_assign(df: DataFrame, key: str, col: str, k: int = 10, seed: int = 1,
 
 def kmeans_elbow(df: DataFrame, col: str, ks: Sequence[int], seed: int = 1) -> DataFrame:
     spark = df.sparkSession
-    data = df.withColumn("features", array_to_vector(F.transform(col, lambda v: v.cast("double")))).cache()
+    data = (df.where(F.col(col).isNotNull())
+            .withColumn("features", array_to_vector(F.transform(col, lambda v: v.cast("double")))).cache())
     rows = []
     for k in ks:
         model = KMeans(k=k, seed=seed, maxIter=50, featuresCol="features").fit(data)
@@ -324,7 +330,7 @@ def naive_bayes_flags(docs: DataFrame, labels: DataFrame, seed: int = 5) -> Data
     from quarry.functions.text import tokens
     toks = docs.select("doc_id", tokens(F.col("text")).alias("tokens"))
     cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0)
-    lab = toks.join(labels.select("doc_id", F.col("toxic").cast("double").alias("y")), "doc_id")
+    lab = toks.join(labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("double").alias("y")), "doc_id")
     lab = lab.withColumn("side", split_side(F.col("doc_id"), seed))
     train = lab.where(F.col("side") == "train")
     cvm = cv.fit(train)
@@ -357,9 +363,9 @@ def spectrum_features(signals: DataFrame, key: str, col: str, bins: int = 1000)
 def spectrum_classify(signals: DataFrame, key: str, col: str, label: str, bins: int = 1000, seed: int = 9) -> DataFrame:
     feats = spectrum_features(signals, key, col, bins).join(signals.select(key, label), key)
     feats = feats.withColumn("features", array_to_vector("spectrum")).withColumn("side", split_side(F.col(key), seed))
-    idx = StringIndexer(inputCol=label, outputCol="y", stringOrderType="alphabetAsc")
+    idx = StringIndexer(inputCol=label, outputCol="y", stringOrderType="alphabetAsc", handleInvalid="keep")
     lr = LogisticRegression(featuresCol="features", labelCol="y", regParam=0.01, maxIter=100)
-    model = Pipeline(stages=[idx, lr]).fit(feats.where(F.col("side") == "train"))
+    model = Pipeline(stages=[idx, lr]).fit(feats.where((F.col("side") == "train") & F.col(label).isNotNull()))
     labels = model.stages[0].labels
     pred = model.transform(feats)
     names = F.array(*[F.lit(x) for x in labels])

@@ -100,3 +100,56 @@ SELECT device_id, hitop_id, label,
         CAST(icon_count AS DOUBLE) * icon_count, (file_size / 1000000) * (file_size / 1000000),
         (download_count / 1000000) * (download_count / 1000000)] AS features
 FROM app_impressions"""
+
+TOKENS_CTE = r"""
+WITH toks AS (SELECT doc_id, lower(unnest(regexp_extract_all(coalesce(text, ''), '[\p{L}\p{Nd}]+'))) AS term FROM documents),
+tc AS (SELECT doc_id, term, count(*) AS c FROM toks GROUP BY ALL)
+"""
+
+WORD_COUNT_SQL = TOKENS_CTE + """
+SELECT term AS token, CAST(sum(c) AS BIGINT) AS count, count(*) AS docs FROM tc GROUP BY term"""
+
+TF_IDF_SQL = TOKENS_CTE + """,
+len AS (SELECT doc_id, sum(c) AS n FROM tc GROUP BY doc_id),
+df AS (SELECT term, count(*) AS df FROM tc GROUP BY term),
+n AS (SELECT count(DISTINCT doc_id) AS n FROM documents)
+SELECT tc.doc_id, tc.term, tc.c / len.n AS tf, df.df, round(tc.c / len.n * ln((SELECT n FROM n) / df.df), 5) AS tfidf
+FROM tc JOIN len USING (doc_id) JOIN df USING (term)"""
+
+SEARCH_BOOL_SQL = r"""
+WITH t AS (SELECT doc_id, n_chars, list_transform(regexp_extract_all(coalesce(text, ''), '[\p{L}\p{Nd}]+'), lambda x: lower(x)) AS tok FROM documents)
+SELECT doc_id, CAST(list_contains(tok, 'quality')::INT + list_contains(tok, 'model')::INT + list_contains(tok, 'search')::INT AS INTEGER) AS should_hits
+FROM t WHERE list_contains(tok, 'data') AND NOT list_contains(tok, 'error') AND n_chars BETWEEN 100 AND 5000"""
+
+EMB_CTE = """
+WITH x AS (SELECT vec_id, label, i, CAST(embedding[i] AS DOUBLE) AS v FROM embeddings, unnest(range(1, len(embedding) + 1)) AS t(i))
+"""
+
+MIN_MAX_SCALE_SQL = EMB_CTE + """,
+s AS (SELECT i, min(v) AS lo, max(v) AS hi FROM x GROUP BY i)
+SELECT e.vec_id, g.scaled FROM embeddings e LEFT JOIN (
+  SELECT vec_id, list(CASE WHEN hi = lo THEN 0.5 ELSE (v - lo) / (hi - lo) END ORDER BY i) AS scaled
+  FROM x JOIN s USING (i) GROUP BY vec_id) g USING (vec_id)"""
+
+STANDARD_SCALE_SQL = EMB_CTE + """,
+s AS (SELECT i, avg(v) AS mu, stddev_samp(v) AS sd FROM x GROUP BY i)
+SELECT e.vec_id, g.scaled FROM embeddings e LEFT JOIN (
+  SELECT vec_id, list(CASE WHEN coalesce(sd, 0) = 0 THEN 0.0 ELSE (v - mu) / sd END ORDER BY i) AS scaled
+  FROM x JOIN s USING (i) GROUP BY vec_id) g USING (vec_id)"""
+
+ASSIGN_CENTROIDS_SQL = EMB_CTE + """,
+c AS (SELECT label AS centre, i, avg(v) AS m FROM x WHERE label IS NOT NULL GROUP BY label, i),
+d AS (SELECT x.vec_id, c.centre, sum((x.v - c.m) * (x.v - c.m)) AS d2 FROM x JOIN c USING (i) GROUP BY x.vec_id, c.centre)
+SELECT e.vec_id, g.centre, g.distance FROM embeddings e LEFT JOIN (
+  SELECT vec_id, CAST(arg_min(centre, (d2, centre)) AS INTEGER) AS centre, sqrt(min(d2)) AS distance FROM d GROUP BY vec_id) g
+USING (vec_id)"""
+
+ROC_AUC_SQL = """
+WITH per AS (SELECT icon_count AS s, count(*) FILTER (WHERE label = 1) AS pos, count(*) FILTER (WHERE label <> 1) AS neg
+             FROM app_impressions GROUP BY icon_count),
+tot AS (SELECT sum(pos) AS tp, sum(neg) AS tn FROM per),
+cum AS (SELECT s, pos, neg, sum(pos) OVER (ORDER BY s DESC) AS cp, sum(neg) OVER (ORDER BY s DESC) AS cn FROM per),
+auc AS (SELECT sum(neg * ((cp - pos) + pos * 0.5)) / ((SELECT tp FROM tot) * (SELECT tn FROM tot)) AS auc FROM cum)
+SELECT s AS threshold, CASE WHEN tp > 0 THEN cp / tp END AS tpr, CASE WHEN tn > 0 THEN cn / tn END AS fpr,
+       CASE WHEN tp > 0 AND tn > 0 THEN (SELECT auc FROM auc) END AS auc
+FROM cum, tot"""

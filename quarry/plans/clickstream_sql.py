@@ -202,3 +202,82 @@ pvr AS (SELECT e.day, e.pl, coalesce(u.browser, 'unknown') AS browser,
 SELECT day, CASE WHEN GROUPING(pl) = 1 THEN 'all' ELSE pl END AS platform, browser,
        CASE WHEN GROUPING(browser_version) = 1 THEN 'all' ELSE browser_version END AS browser_version, count(*) AS pv
 FROM pvr GROUP BY GROUPING SETS ((day, pl, browser, browser_version), (day, pl, browser), (day, browser, browser_version), (day, browser))"""
+
+SESSIONIZE_SQL = EVENTS_CTE + r""",
+r AS (SELECT u_ud, s_time, lag(s_time) OVER (PARTITION BY u_ud ORDER BY s_time) AS prev
+      FROM ev WHERE u_ud IS NOT NULL AND regexp_matches(u_ud, '\S')),
+n AS (SELECT u_ud, s_time, sum(CASE WHEN prev IS NULL OR s_time - prev > 360000 THEN 1 ELSE 0 END)
+             OVER (PARTITION BY u_ud ORDER BY s_time ROWS UNBOUNDED PRECEDING) AS session_no FROM r)
+SELECT u_ud, CAST(session_no AS INTEGER) AS session_no, min(s_time) AS start_ms, max(s_time) AS end_ms, count(*) AS events
+FROM n GROUP BY u_ud, session_no"""
+
+REGION_CTE = r"""
+places AS (SELECT DISTINCT regexp_replace(place, '^\s+|\s+$', '', 'g') AS place FROM ip_ranges),
+pr AS (SELECT place, strpos(place, '省') AS pi, substr(place, 1, 2) AS h2, substr(place, 4) AS r3, substr(place, 3) AS r2,
+              substr(place, strpos(place, '省') + 1) AS ap FROM places),
+region AS (
+  SELECT place,
+         CASE WHEN place = '局域网' OR pi > 1 OR h2 IN ('内蒙', '广西', '西藏', '宁夏', '新疆', '北京', '天津', '上海', '重庆', '香港', '澳门')
+              THEN '中国' ELSE 'unknown' END AS country,
+         CASE WHEN place = '局域网' THEN '上海市'
+              WHEN pi > 1 THEN substr(place, 1, pi)
+              WHEN h2 = '内蒙' THEN '内蒙古自治区'
+              WHEN h2 IN ('广西', '西藏', '宁夏', '新疆') THEN h2
+              WHEN h2 IN ('北京', '天津', '上海', '重庆') THEN h2 || '市'
+              WHEN h2 IN ('香港', '澳门') THEN h2 || '特别行政区' ELSE 'unknown' END AS province,
+         CASE WHEN place = '局域网' THEN 'unknown'
+              WHEN pi > 1 THEN CASE WHEN strpos(ap, '市') > 0 THEN substr(ap, 1, strpos(ap, '市')) ELSE 'unknown' END
+              WHEN h2 = '内蒙' THEN CASE WHEN strpos(r3, '市') > 1 THEN substr(r3, 1, strpos(r3, '市')) ELSE 'unknown' END
+              WHEN h2 IN ('广西', '西藏', '宁夏', '新疆') THEN CASE WHEN strpos(r2, '市') > 1 THEN substr(r2, 1, strpos(r2, '市')) ELSE 'unknown' END
+              WHEN h2 IN ('北京', '天津', '上海', '重庆') THEN
+                   CASE WHEN strpos(r3, '区') > 1 THEN substr(r3, 1, strpos(r3, '区'))
+                        WHEN strpos(r3, '县') > 1 THEN substr(r3, 1, strpos(r3, '县')) ELSE 'unknown' END
+              ELSE 'unknown' END AS city
+  FROM pr)
+"""
+
+NORMALIZE_REGION_SQL = "WITH " + REGION_CTE + """
+SELECT place, country, province, city FROM region"""
+
+IP_CTE = r""",
+ips AS (SELECT DISTINCT ip FROM parsed WHERE ip IS NOT NULL),
+num AS (SELECT ip, CASE WHEN regexp_full_match(ip, '[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+')
+                         AND list_bool_and(list_transform(string_split(ip, '.'), lambda x: try_cast(x AS BIGINT) <= 255))
+                        THEN CAST(string_split(ip, '.')[1] AS BIGINT) * 16777216 + CAST(string_split(ip, '.')[2] AS BIGINT) * 65536
+                           + CAST(string_split(ip, '.')[3] AS BIGINT) * 256 + CAST(string_split(ip, '.')[4] AS BIGINT) END AS ip_number
+        FROM ips),
+located AS (SELECT n.ip, n.ip_number, r.place, r.isp FROM num n LEFT JOIN ip_ranges r ON n.ip_number BETWEEN r.lo AND r.hi)"""
+
+ENRICH_IP_LOCATION_SQL = EVENTS_CTE + IP_CTE + """
+SELECT ip, ip_number, place, isp FROM located"""
+
+LOCATION_STATS_SQL = EVENTS_CTE + IP_CTE + ", " + REGION_CTE + r""",
+loc AS (SELECT l.ip, coalesce(g.country, 'unknown') AS c0, g.province AS p0, g.city AS t0
+        FROM located l LEFT JOIN region g ON regexp_replace(l.place, '^\s+|\s+$', '', 'g') = g.place),
+lv AS (SELECT ip, c0 AS country, CASE WHEN c0 = 'unknown' THEN 'unknown' ELSE coalesce(p0, 'unknown') END AS province,
+              CASE WHEN c0 = 'unknown' OR coalesce(p0, 'unknown') = 'unknown' THEN 'unknown' ELSE coalesce(t0, 'unknown') END AS city
+       FROM loc),
+rows_ AS (SELECT e.day, e.pl, e.u_ud, e.u_sd, coalesce(lv.country, 'unknown') AS country,
+                 coalesce(lv.province, 'unknown') AS province, coalesce(lv.city, 'unknown') AS city
+          FROM (SELECT p.*, x.ip FROM pev p JOIN (SELECT s_time, u_ud, u_mid, en, arg_min(ip, (source_file, line_no)) AS ip
+                                                    FROM parsed GROUP BY ALL) x
+                  ON p.s_time = x.s_time AND p.u_ud IS NOT DISTINCT FROM x.u_ud AND p.u_mid IS NOT DISTINCT FROM x.u_mid
+                     AND p.en = x.en) e
+          LEFT JOIN lv ON e.ip = lv.ip
+          WHERE e.en = 'e_pv' AND e.u_ud IS NOT NULL AND regexp_matches(e.u_ud, '\S')
+            AND e.u_sd IS NOT NULL AND regexp_matches(e.u_sd, '\S')),
+users AS (SELECT day, CASE WHEN GROUPING(pl) = 1 THEN 'all' ELSE pl END AS platform, country,
+                 CASE WHEN GROUPING(province) = 1 THEN 'all' ELSE province END AS province,
+                 CASE WHEN GROUPING(city) = 1 THEN 'all' ELSE city END AS city,
+                 count(DISTINCT u_ud) AS active_users
+          FROM rows_ GROUP BY GROUPING SETS ((day, pl, country), (day, pl, country, province), (day, pl, country, province, city),
+                                             (day, country), (day, country, province), (day, country, province, city))),
+sess AS (SELECT day, CASE WHEN GROUPING(pl) = 1 THEN 'all' ELSE pl END AS platform, country,
+                CASE WHEN GROUPING(province) = 1 THEN 'all' ELSE province END AS province,
+                CASE WHEN GROUPING(city) = 1 THEN 'all' ELSE city END AS city, u_sd, count(*) AS n
+         FROM rows_ GROUP BY GROUPING SETS ((day, pl, country, u_sd), (day, pl, country, province, u_sd), (day, pl, country, province, city, u_sd),
+                                            (day, country, u_sd), (day, country, province, u_sd), (day, country, province, city, u_sd))),
+s2 AS (SELECT day, platform, country, province, city, count(*) AS sessions, count(*) FILTER (WHERE n = 1) AS bounce_sessions
+       FROM sess GROUP BY ALL)
+SELECT u.day, u.platform, u.country, u.province, u.city, u.active_users, s2.sessions, s2.bounce_sessions
+FROM users u JOIN s2 USING (day, platform, country, province, city)"""

@@ -8,7 +8,7 @@ import math
 import duckdb
 import pytest
 
-from quarry.plans import calls, calls_sql, learning, shop, traffic, traffic_sql
+from quarry.plans import calls, calls_sql, documents, learning, shop, traffic, traffic_sql
 
 CASES = {
     "monitor_flow": (traffic.monitor_flow, traffic_sql.MONITOR_FLOW_SQL),
@@ -42,6 +42,13 @@ CASES = {
     "action_cogroup": (shop.action_cogroup, calls_sql.ACTION_COGROUP_SQL),
     "discretize_sizes": (learning.discretize_sizes, calls_sql.DISCRETIZE_SIZES_SQL),
     "interaction_features": (learning.interaction_features, calls_sql.INTERACTION_FEATURES_SQL),
+    "word_count": (documents.word_count, calls_sql.WORD_COUNT_SQL),
+    "tf_idf": (documents.tf_idf, calls_sql.TF_IDF_SQL),
+    "search_bool": (documents.search_bool, calls_sql.SEARCH_BOOL_SQL),
+    "min_max_scale": (learning.min_max_scale, calls_sql.MIN_MAX_SCALE_SQL),
+    "standard_scale": (learning.standard_scale, calls_sql.STANDARD_SCALE_SQL),
+    "assign_centroids": (learning.assign_centroids, calls_sql.ASSIGN_CENTROIDS_SQL),
+    "roc_auc": (learning.roc_auc, calls_sql.ROC_AUC_SQL),
 }
 
 TABLES = ["passages", "cameras", "areas", "call_records", "item_actions", "app_impressions", "app_history",
@@ -115,13 +122,17 @@ def _click_cases():
         "page_views": (click.page_views, q.PAGE_VIEWS_SQL),
         "classify_referrer": (click.classify_referrer, q.CLASSIFY_REFERRER_SQL),
         "inbound_stats": (click.inbound_stats, q.INBOUND_STATS_SQL),
+        "sessionize": (click.sessionize, q.SESSIONIZE_SQL),
+        "normalize_region": (click.normalize_region, q.NORMALIZE_REGION_SQL),
+        "enrich_ip_location": (click.enrich_ip_location, q.ENRICH_IP_LOCATION_SQL),
+        "location_stats": (click.location_stats, q.LOCATION_STATS_SQL),
     }
 
 
 CLICK = ["reject_lines", "etl_counts", "active_users", "new_users", "active_members", "session_stats",
          "user_view_depth", "session_view_depth", "page_pv_uv", "hourly_active_users", "date_dimension",
          "total_users", "new_members", "total_members", "enrich_user_agent", "page_views", "classify_referrer",
-         "inbound_stats"]
+         "inbound_stats", "sessionize", "normalize_region", "enrich_ip_location", "location_stats"]
 
 
 @pytest.mark.parametrize("name", CLICK)
