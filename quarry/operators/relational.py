@@ -135,3 +135,74 @@ def null_safe_subtract(a: DataFrame, b: DataFrame) -> DataFrame:
         e = a[c].eqNullSafe(b[c])
         cond = e if cond is None else cond & e
     return a.join(b, cond, "left_anti")
+
+
+def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], n: int = 16,
+                hot_keys: DataFrame | None = None, how: str = "inner") -> DataFrame:
+    """Join that spreads skewed keys over ``n`` tasks; equal to the plain join.
+
+    Rows of ``big`` get a salt from a hash of the whole row; rows of ``small`` are
+    replicated once per salt. With ``hot_keys``, only those keys are salted and the rest
+    join normally.
+    """
+    on = list(on)
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(n))
+    reps = F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+    if hot_keys is None:
+        return (big.withColumn("__s", salt).join(small.withColumn("__s", reps), on + ["__s"], how).drop("__s"))
+    hot = hot_keys.select(*on).distinct().withColumn("__hot", F.lit(True))
+    b = big.join(F.broadcast(hot), on, "left")
+    s = small.join(F.broadcast(hot), on, "left")
+    hot_part = (b.where(F.col("__hot")).drop("__hot").withColumn("__s", salt)
+                .join(s.where(F.col("__hot")).drop("__hot").withColumn("__s", reps), on + ["__s"], how).drop("__s"))
+    cold_part = b.where(F.col("__hot").isNull()).drop("__hot").join(s.where(F.col("__hot").isNull()).drop("__hot"), on, how)
+    return hot_part.unionByName(cold_part)
+
+
+def null_key_join(a: DataFrame, b: DataFrame, on: str, keep_nulls: bool = True, how: str = "left") -> DataFrame:
+    """Join where null keys never meet: they are set aside instead of all landing in one
+    task, then kept (for outer joins) or dropped."""
+    joined = a.where(F.col(on).isNotNull()).join(b, on, how)
+    if not keep_nulls:
+        return joined
+    nulls = a.where(F.col(on).isNull())
+    for c in b.columns:
+        if c != on and c not in nulls.columns:
+            nulls = nulls.withColumn(c, F.lit(None).cast(b.schema[c].dataType))
+    return joined.unionByName(nulls.select(*joined.columns))
+
+
+def zip_rows(a: DataFrame, b: DataFrame, order_a: Sequence[Column], order_b: Sequence[Column]) -> DataFrame:
+    """Pair two equal-length inputs by position: dense indexes, then an equi-join."""
+    ia = with_dense_index(a, order_a, "__i")
+    ib = with_dense_index(b, order_b, "__i")
+    return ia.join(ib, "__i").drop("__i")
+
+
+def group_concat_counts(df: DataFrame, keys: Sequence[str], col: str, sep: str = "|") -> DataFrame:
+    """Per group, ``value=count`` for each distinct value, sorted and joined with ``sep``."""
+    per = df.groupBy(*keys, col).agg(F.count(F.lit(1)).alias("__c"))
+    packed = per.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct(col, "__c"))).alias("__p"))
+    text = F.array_join(F.transform("__p", lambda x: F.concat(x[col].cast("string"), F.lit("="), x["__c"].cast("string"))), sep)
+    return packed.select(*keys, text.alias(f"{col}_counts"))
+
+
+def flatten_nested(df: DataFrame, col: str) -> DataFrame:
+    """Struct fields to columns, or an array of structs to one row per element."""
+    dt = df.schema[col].dataType
+    others = [c for c in df.columns if c != col]
+    if dt.typeName() == "array":
+        return df.select(*others, F.inline(F.col(col)))
+    return df.select(*others, f"{col}.*")
+
+
+def lateral_view(df: DataFrame, *generators: tuple[str, str]) -> DataFrame:
+    """Table functions beside ordinary columns: each (column, alias) is exploded in turn,
+    so several generators multiply; a map gives ``alias_key`` and ``alias_value``."""
+    out = df
+    for col, alias in generators:
+        if out.schema[col].dataType.typeName() == "map":
+            out = out.select("*", F.explode(F.col(col)).alias(f"{alias}_key", f"{alias}_value"))
+        else:
+            out = out.select("*", F.explode(F.col(col)).alias(alias))
+    return out
