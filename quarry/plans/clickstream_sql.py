@@ -281,3 +281,39 @@ s2 AS (SELECT day, platform, country, province, city, count(*) AS sessions, coun
        FROM sess GROUP BY ALL)
 SELECT u.day, u.platform, u.country, u.province, u.city, u.active_users, s2.sessions, s2.bounce_sessions
 FROM users u JOIN s2 USING (day, platform, country, province, city)"""
+
+NAMED_QUERY_KEYS = ["en", "pl", "sdk", "ver", "u_ud", "u_sd", "u_mid", "c_time", "l", "b_iev", "b_rst", "p_url",
+                    "p_ref", "tt", "oid", "on", "cua", "cut", "pt", "ca", "ac", "du"]
+
+
+def _named(k: str) -> str:
+    v = f"max(v) FILTER (WHERE k = '{k}')"
+    if k in ("c_time", "du"):
+        return f"CASE WHEN regexp_full_match(trim({v}), '[+-]?[0-9]+') THEN try_cast(trim({v}) AS BIGINT) END AS \"{k}\""
+    if k == "cua":
+        return f"try_cast({v} AS DECIMAL(18, 2)) AS cua"
+    return f"{v} AS \"{k}\""
+
+
+PARSE_ACCESS_LOG_SQL = EVENTS_CTE.replace("WITH ", "WITH dl AS (SELECT DISTINCT ON (source_file, line_no) * FROM access_log), ", 1).replace(
+    "FROM access_log))", "FROM dl))") + """,
+named AS (SELECT source_file, line_no, """ + ", ".join(_named(k) for k in NAMED_QUERY_KEYS) + """,
+                 map_from_entries(list(struct_pack(k := k, v := v)) FILTER (WHERE k NOT IN (""" + ", ".join(
+    f"'{k}'" for k in NAMED_QUERY_KEYS + ["ip", "s_time"]) + """))) AS extra
+          FROM last GROUP BY source_file, line_no)
+SELECT v.source_file, v.line_no, v.ip, v.s_time, """ + ", ".join(f'n."{k}"' for k in NAMED_QUERY_KEYS) + """,
+       coalesce(n.extra, MAP {}) AS extra
+FROM valid v LEFT JOIN named n USING (source_file, line_no)"""
+
+HOURLY_SESSIONS_SQL = EVENTS_CTE + r""",
+s AS (SELECT day, CASE WHEN GROUPING(pl) = 1 THEN 'all' ELSE pl END AS platform, hour,
+             regexp_replace(u_sd, '^\s+|\s+$', '', 'g') AS sid, max(s_time) - min(s_time) AS len
+      FROM pev WHERE u_sd IS NOT NULL AND regexp_matches(u_sd, '\S')
+      GROUP BY GROUPING SETS ((day, pl, hour, regexp_replace(u_sd, '^\s+|\s+$', '', 'g')),
+                              (day, hour, regexp_replace(u_sd, '^\s+|\s+$', '', 'g')))),
+h AS (SELECT day, platform, hour, count(*) AS sessions, CAST(ceil(sum(len) / 1000) AS BIGINT) AS session_length
+      FROM s GROUP BY ALL),
+k AS (SELECT day, platform, hour, 'sessions' AS kpi, sessions AS v FROM h
+      UNION ALL SELECT day, platform, hour, 'session_length', session_length FROM h)
+SELECT day, platform, kpi, """ + ", ".join(f"CAST(coalesce(max(v) FILTER (WHERE hour = {h}), 0) AS BIGINT) AS hour_{h:02d}" for h in range(24)) + """
+FROM k GROUP BY day, platform, kpi"""

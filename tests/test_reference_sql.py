@@ -66,6 +66,8 @@ def norm(v):
         return v
     if isinstance(v, (list, tuple)):
         return tuple(norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(sorted((k, norm(x)) for k, x in v.items()))
     if hasattr(v, "tolist"):
         return norm(v.tolist())
     return v
@@ -126,13 +128,16 @@ def _click_cases():
         "normalize_region": (click.normalize_region, q.NORMALIZE_REGION_SQL),
         "enrich_ip_location": (click.enrich_ip_location, q.ENRICH_IP_LOCATION_SQL),
         "location_stats": (click.location_stats, q.LOCATION_STATS_SQL),
+        "parse_access_log": (click.parse_access_log, q.PARSE_ACCESS_LOG_SQL),
+        "hourly_sessions": (click.hourly_sessions, q.HOURLY_SESSIONS_SQL),
     }
 
 
 CLICK = ["reject_lines", "etl_counts", "active_users", "new_users", "active_members", "session_stats",
          "user_view_depth", "session_view_depth", "page_pv_uv", "hourly_active_users", "date_dimension",
          "total_users", "new_members", "total_members", "enrich_user_agent", "page_views", "classify_referrer",
-         "inbound_stats", "sessionize", "normalize_region", "enrich_ip_location", "location_stats"]
+         "inbound_stats", "sessionize", "normalize_region", "enrich_ip_location", "location_stats",
+         "parse_access_log", "hourly_sessions"]
 
 
 @pytest.mark.parametrize("name", CLICK)
