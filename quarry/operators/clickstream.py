@@ -106,7 +106,9 @@ def enrich_user_agent(agents: DataFrame, rules: DataFrame, agent: str = "b_iev",
     bn, bv = chain("browser")
     on, ov = chain("os")
     empty = a.isNull() | (a == "")
-    pick = lambda c: F.when(empty, F.lit(None).cast("string")).otherwise(c)
+
+    def pick(c: Column) -> Column:
+        return F.when(empty, F.lit(None).cast("string")).otherwise(c)
     return agents.select(a, pick(bn).alias("browser"), pick(bv).alias("browser_version"),
                          pick(on).alias("os"), pick(ov).alias("os_version"))
 

@@ -20,6 +20,7 @@ def test_query_pairs_skip_blank_undecodable_and_keep_last(spark):
 
 
 def test_parse_valid_line_types_and_server_fields_win(spark):
+    # a made-up tracker line; the query tries to overwrite the server's ip and time
     line = SEP.join(["  10.0.0.1", "1449411239.595", "host", "/log.gif?en=e_cr&ip=9.9.9.9&s_time=1&c_time=12&cua=3.5&kv_x=%E4%BC%9A&tt=a+b  "])
     row = al.parse_access_log(_log(spark, [line])).first()
     assert row["ip"] == "10.0.0.1"
@@ -31,6 +32,7 @@ def test_parse_valid_line_types_and_server_fields_win(spark):
 
 
 def test_reject_reasons_in_order(spark):
+    # deliberately spoiled log lines, made up for the test
     lines = ["   ", "a" + SEP + "1", SEP.join(["ip", "12x", "h", "/p?x=1"]), SEP.join(["ip", "12", "h", "/p"]),
              SEP.join(["ip", "12.5", "h", "/p?en=e_l"]) + SEP + SEP]
     rej = {r["line_no"]: r["reason"] for r in al.reject_lines(_log(spark, lines)).collect()}

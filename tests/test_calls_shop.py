@@ -44,6 +44,7 @@ def test_pack_and_unpack_round_trip(spark):
 
 
 def test_mask_keeps_short_values_and_nulls(spark):
+    # the phone number is made up for the test
     c = calls(spark, [("13812345678", "12", 0, 0)]).withColumn("other", F.when(F.lit(True), F.col("other")))
     r = cl.mask_numbers(c.unionByName(c.withColumn("other", F.lit(None).cast("string")))).collect()
     assert {(x["number_masked"], x["other_masked"]) for x in r} == {("138***", "12***"), ("138***", None)}
