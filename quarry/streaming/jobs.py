@@ -130,22 +130,46 @@ def window_top_pages(spark: SparkSession, source: str, out: str, glob: str | Non
                      trigger: str | None = None, size: str = "60 minutes", slide: str = "15 seconds",
                      watermark: str = "1 hour", n: int = 3) -> DataFrame:
     """Streaming SQL over deduplicated page views: views per page in sliding event-time
-    windows; the final report ranks each window's pages."""
+    windows, and each window's top pages.
+
+    The streaming query counts views per (slide-long pane, page), one state row per
+    pane instead of one per window; each micro-batch then recomputes the windows that
+    hold an updated pane from the pane table and writes those window counts.
+    """
+    size_s, slide_s = _seconds(size), _seconds(slide)
+    per = size_s // slide_s
     raw = file_stream(spark, source, al.ACCESS_LOG_SCHEMA, glob)
     pv = (al.parse_lines(raw).where((F.col("en") == "e_pv") & ~is_blank(F.col("p_url")))
           .withColumn("ts", F.timestamp_millis("s_time"))
           .withWatermark("ts", watermark).dropDuplicates(EVENT_KEYS + ["ts"]))
     view = f"page_views_{abs(hash(out))}"
     pv.createOrReplaceTempView(view)
-    counts = spark.sql(f"""
-        SELECT window(ts, '{size}', '{slide}').start AS window_start, p_url, count(*) AS views
-        FROM {view} GROUP BY window(ts, '{size}', '{slide}'), p_url""")
-    sink = f"{out}/counts"
-    start(counts.writeStream.outputMode("update").foreachBatch(BatchFolders(sink))
+    panes = spark.sql(f"""
+        SELECT window(ts, '{slide}').start AS pane, p_url, count(*) AS views
+        FROM {view} GROUP BY window(ts, '{slide}'), p_url""")
+    pane_table, window_table = f"{out}/panes", f"{out}/windows"
+    pane_schema = T.StructType([T.StructField("pane", T.TimestampType()), T.StructField("p_url", T.StringType()),
+                                T.StructField("views", T.LongType())])
+
+    def windows_of(rows: DataFrame) -> DataFrame:
+        start_ = F.timestamp_seconds(F.unix_seconds("pane") - F.col("k") * slide_s)
+        return (rows.select("*", F.explode(F.sequence(F.lit(0), F.lit(per - 1))).alias("k"))
+                .select(start_.alias("window_start"), "p_url", "views"))
+
+    def batch(df: DataFrame, batch_id: int) -> None:
+        df.write.mode("overwrite").parquet(f"{pane_table}/batch_id={batch_id}")
+        touched = windows_of(df).select("window_start", "p_url").distinct()
+        current = latest_rows(read_batches(spark, pane_table, pane_schema).where(F.col("batch_id") <= batch_id),
+                              ["pane", "p_url"])
+        counts = (windows_of(current).join(touched, ["window_start", "p_url"], "left_semi")
+                  .groupBy("window_start", "p_url").agg(F.sum("views").cast("bigint").alias("views")))
+        counts.write.mode("overwrite").parquet(f"{window_table}/batch_id={batch_id}")
+
+    start(panes.writeStream.outputMode("update").foreachBatch(batch)
           .option("checkpointLocation", f"{out}/checkpoint"), trigger)
     schema = T.StructType([T.StructField("window_start", T.TimestampType()), T.StructField("p_url", T.StringType()),
                            T.StructField("views", T.LongType())])
-    final = latest_rows(read_batches(spark, sink, schema), ["window_start", "p_url"])
+    final = latest_rows(read_batches(spark, window_table, schema), ["window_start", "p_url"])
     from quarry.operators.relational import top_n_per_group
     return top_n_per_group(final, ["window_start"], [F.col("views").desc(), F.col("p_url")], n).select(
         "window_start", F.col("rank").cast("int"), "p_url", "views")

@@ -110,3 +110,17 @@ def test_late_calls_go_to_side_table(spark, scratch):
     got = jobs.calls_per_cell_hour(spark, f"{scratch}/src/*", f"{scratch}/out").collect()
     assert [(r["calls"], r["talk_seconds"]) for r in got] == [(2, 17)]
     assert spark.read.parquet(f"{scratch}/out/late").count() == 1
+
+
+def test_window_top_pages_equal_batch(spark, data_dir, scratch):
+    from pyspark.sql import Window
+    log = spark.read.parquet(f"{data_dir}/sf0.001/access_log.parquet")
+    land(log, f"{scratch}/staged", 2, ["source_file", "line_no"])
+    got = jobs.window_top_pages(spark, f"{scratch}/staged/*", f"{scratch}/out", watermark="30 days")
+    ev = dedupe_events(al.parse_lines(log)).where("en = 'e_pv' AND p_url IS NOT NULL AND trim(p_url) <> ''")
+    counts = (ev.groupBy(F.window(F.timestamp_millis("s_time"), "60 minutes", "15 seconds").alias("w"), "p_url")
+              .agg(F.count(F.lit(1)).alias("views")).select(F.col("w.start").alias("window_start"), "p_url", "views"))
+    w = Window.partitionBy("window_start").orderBy(F.col("views").desc(), F.col("p_url"))
+    want = counts.withColumn("rank", F.row_number().over(w)).where("rank <= 3").select("window_start", "rank", "p_url", "views")
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0
