@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import decode, encode, read_ranks
+from quarry.llm.decontaminate import find_leaks
 from quarry.llm.html_text import extract_text
 from quarry.llm.language import fit_languages, identify_language
 from quarry.llm.line_dedup import drop_shared_lines
 from quarry.llm.quality import fit_rules, score_quality
+from quarry.llm.repeats import drop_repeats
 from quarry.llm.simhash import near_duplicates
 from quarry.llm.vector_search import quantized, top_k
 from quarry.sources.tables import read_table
@@ -65,3 +67,14 @@ def best_matches(spark: SparkSession, root: str) -> DataFrame:
 def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Title and visible text of every web page."""
     return extract_text(read_table(spark, root, "pages")).select("page_id", "url", "title", "text")
+
+
+def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: bytes lost to strings of 100 bytes that occurred before, digest of the rest."""
+    out = drop_repeats(read_table(spark, root, "documents"), length=100)
+    return out.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
+    """Documents that hold benchmark items, and how much of each item."""
+    return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
