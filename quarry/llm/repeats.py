@@ -98,6 +98,8 @@ def first_windows(pieces: list[bytes], doc: np.ndarray, start: np.ndarray, lengt
     text = np.frombuffer(b"".join(pieces), np.uint8)
     owner = np.repeat(np.arange(len(pieces)), sizes)
     offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    if not pieces:
+        return (np.empty(0, np.int64),) * 3
     order = suffix_array(text, length)
     order = order[offset[order] <= sizes[owner[order]] - length]
     eights = _eights(text)
@@ -196,7 +198,10 @@ def _packed_texts(texts: DataFrame) -> DataFrame:
 
 
 def _pieces(length: int):
-    """The text of each run under a shared key; equal pieces of a task's batch go on once."""
+    """The text of each run under a shared key; equal pieces of a task's batch go on once.
+
+    Under a crowded key each window goes on by itself, as a digest of 128 bits.
+    """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
         seen: dict[tuple[int, bytes], tuple[int, int]] = {}
@@ -208,12 +213,14 @@ def _pieces(length: int):
                 ["key", "doc_id", "start", "piece"])
         for b in batches:
             for doc, packed, runs in zip(b.column(0).to_pylist(), b.column(1), b.column(2), strict=True):
-                data = unpack(packed.as_py())
-                runs = runs.values
+                if runs.as_py() is None:
+                    continue
+                data, runs = unpack(packed.as_py()), runs.values
                 for key, place, crowded in zip(*[runs.field(i).to_pylist() for i in range(3)], strict=True):
                     start, n = place >> 24, place & 0xFFFFFF
                     if crowded:
-                        found = [(xxhash.xxh3_64_intdigest(p := data[i:i + length]) - (1 << 63), p, i) for i in range(start, start + n)]
+                        digests = [(xxhash.xxh3_128_digest(data[i:i + length]), i) for i in range(start, start + n)]
+                        found = [(int.from_bytes(x[:8], "little", signed=True), x[8:], i) for x, i in digests]
                     else:
                         found = [(key, data[start:start + n + length - 1], start)]
                     for k, piece, at in found:
@@ -238,7 +245,10 @@ def _firsts(length: int):
         size, last = 0, None
         def rows():
             place = np.array(list(held.values()), np.int64)
-            d, s, n = first_windows([p for _, p in held], place[:, 0], place[:, 1], length)
+            single = np.array([len(p) < length for _, p in held])
+            d, s, n = first_windows([p for _, p in held if len(p) >= length], *place[~single].T, length)
+            d, s = np.append(d, place[single, 0]), np.append(s, place[single, 1])
+            n = np.append(n, np.ones(single.sum(), np.int64))
             return pa.RecordBatch.from_arrays([pa.array(d), pa.array((s << 24) + n)], ["doc_id", "place"])
         for b in batches:
             for key, doc, start, piece in zip(*[b.column(i).to_pylist() for i in range(4)], strict=True):
@@ -305,7 +315,8 @@ def drop_repeats(docs: DataFrame, length: int = 100, crowded: int = 5_000) -> Da
     shared = cut_lineage(runs.join(often, "key").select("key", "doc_id", "place", (F.col("n") > crowded).alias("crowded")))
     packed = _packed_texts(texts)
     by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place", "crowded")).alias("runs"))
-    pieces = packed.join(by_doc, "doc_id").select("doc_id", "packed", "runs").mapInArrow(
+    # Both joins with the texts are left joins, so that Spark shuffles the texts once for both.
+    pieces = packed.join(by_doc, "doc_id", "left").select("doc_id", "packed", "runs").mapInArrow(
         _pieces(length), "key long, doc_id long, start long, piece binary")
     firsts = pieces.repartition("key").sortWithinPartitions("key").mapInArrow(_firsts(length), "doc_id long, place long")
     marks = shared.select("doc_id", "place", F.lit(True).alias("all")).union(firsts.select("doc_id", "place", F.lit(False)))
