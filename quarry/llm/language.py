@@ -48,6 +48,22 @@ class Languages:
         return np.zeros(len(self.names), np.float32)
 
 
+class Seen(dict):
+    """Word -> its row in ``table``, for the words met lately."""
+
+    def __init__(self, model: Languages):
+        super().__init__()
+        self.model, self.table = model, np.empty((1024, len(model.names)), np.float32)
+
+    def __missing__(self, word: str) -> int:
+        at = len(self)
+        if at == len(self.table):
+            self.table = np.concatenate([self.table, np.empty_like(self.table)])
+        self.table[at] = self.model.row(word)
+        self[word] = at
+        return at
+
+
 def _word_counts(train: DataFrame) -> DataFrame:
     """(lang, entry, n): words in lower case, counted in each batch before any shuffle."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -89,7 +105,7 @@ def fit_languages(train: DataFrame, floor: float = 2e-5) -> Languages:
     model = Languages(names, np.empty((0, len(names)), np.float32))
     at, rows = {name: i for i, name in enumerate(names)}, []
     # Bounded: at most 1 / floor entries for each language and size.
-    for r in kept.groupBy("entry", "size").agg(F.collect_list(F.struct("lang", "n")).alias("seen")).toLocalIterator():
+    for r in kept.groupBy("entry", "size").agg(F.collect_list(F.struct("lang", "n")).alias("seen")).collect():
         logs = [math.log(0.5 / (sums.get((name, r.size), 0) + 1)) for name in names]
         for lang, n in r.seen:
             logs[at[lang]] = math.log((n + 0.5) / (sums[lang, r.size] + 1))
@@ -109,22 +125,15 @@ def identify_language(docs: DataFrame, model: Languages) -> DataFrame:
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = Languages(*shared.value)
-        seen: dict[str, int] = {}
-        table: list[np.ndarray] = []
+        seen = Seen(own)
         def guess(text: str | None) -> tuple[str, float]:
             words = WORDS((text or "").lower())
             if not words or not own.names:
                 return "und", 0.0
-            total = np.zeros(len(own.names))
-            for word, n in Counter(words).items():
-                i = seen.get(word)
-                if i is None:
-                    if len(seen) >= MEMO_WORDS:
-                        seen.clear()
-                        table.clear()
-                    i = seen[word] = len(table)
-                    table.append(own.row(word))
-                total += n * table[i]
+            if len(seen) > MEMO_WORDS:
+                seen.clear()
+            at = np.fromiter(map(seen.__getitem__, words), np.int64, len(words))
+            total = sum(seen.table[at[i:i + 65536]].sum(0, dtype=np.float64) for i in range(0, len(at), 65536))
             odds = np.exp(total - total.max())
             best = int(np.argmax(total))
             return own.names[best], float(odds[best] / odds.sum())

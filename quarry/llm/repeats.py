@@ -18,11 +18,13 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.runtime import cut_lineage
+from quarry.runtime import run_dir
+from quarry.sources.tables import write_and_read
 
 SEED = 16  # bytes of the short strings that are hashed
 SEGMENT = 4 << 20
 CHUNK = 3 << 20
+PLAIN, PERIODIC, CROWDED = 0, 1, 2  # kinds of runs: periodic ones may repeat themselves
 
 
 def _eights(text: np.ndarray) -> np.ndarray:
@@ -204,21 +206,22 @@ def _pieces(length: int):
     """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpack = zstandard.ZstdDecompressor().decompress
-        seen: dict[tuple[int, bytes], tuple[int, int]] = {}
+        seen: dict[tuple[int, bytes], tuple[int, int, int]] = {}
         size = 0
         def rows():
-            cols = ([k for k, _ in seen], [d for d, _ in seen.values()], [s for _, s in seen.values()], [p for _, p in seen])
+            docs, starts, kinds = zip(*seen.values(), strict=True)
             return pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(cols, (pa.int64(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
-                ["key", "doc_id", "start", "piece"])
+                [pa.array([k for k, _ in seen], pa.int64()), pa.array(docs, pa.int64()),
+                 pa.array([4 * s + k for s, k in zip(starts, kinds, strict=True)], pa.int64()),
+                 pa.array([p for _, p in seen], pa.binary())], ["key", "doc_id", "start", "piece"])
         for b in batches:
             for doc, packed, runs in zip(b.column(0).to_pylist(), b.column(1), b.column(2), strict=True):
                 if runs.as_py() is None:
                     continue
                 data, runs = unpack(packed.as_py()), runs.values
-                for key, place, crowded in zip(*[runs.field(i).to_pylist() for i in range(3)], strict=True):
+                for key, place, kind in zip(*[runs.field(i).to_pylist() for i in range(3)], strict=True):
                     start, n = place >> 24, place & 0xFFFFFF
-                    if crowded:
+                    if kind == CROWDED:
                         digests = [(xxhash.xxh3_128_digest(data[i:i + length]), i) for i in range(start, start + n)]
                         found = [(int.from_bytes(x[:8], "little", signed=True), x[8:], i) for x, i in digests]
                     else:
@@ -227,8 +230,8 @@ def _pieces(length: int):
                         old = seen.get((k, piece))
                         if old is None:
                             size += len(piece) + 200
-                        if old is None or (doc, at) < old:
-                            seen[k, piece] = (doc, at)
+                        if old is None or (doc, at) < old[:2]:
+                            seen[k, piece] = (doc, at, kind)
                     if size > 96 << 20:
                         yield rows()
                         seen.clear()
@@ -239,30 +242,44 @@ def _pieces(length: int):
 
 
 def _firsts(length: int):
-    """First windows under each key; input is sorted by key."""
+    """First windows under each key; input is sorted by key.
+
+    A piece that is alone under its key and does not repeat itself needs no sorting.
+    """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: dict[tuple[int, bytes], tuple[int, int]] = {}
+        under: dict[bytes, tuple[int, int, int]] = {}  # of one key
+        pieces, places, alone = [], [], []
         size, last = 0, None
+        def close():
+            nonlocal size
+            lone = len(under) == 1
+            for piece, (doc, start, kind) in under.items():
+                if len(piece) < length or lone and kind == PLAIN:
+                    alone.append((doc, (start << 24) + max(1, len(piece) - length + 1)))
+                else:
+                    pieces.append(piece)
+                    places.append((doc, start))
+                    size += len(piece)
+            under.clear()
         def rows():
-            place = np.array(list(held.values()), np.int64)
-            single = np.array([len(p) < length for _, p in held])
-            d, s, n = first_windows([p for _, p in held if len(p) >= length], *place[~single].T, length)
-            d, s = np.append(d, place[single, 0]), np.append(s, place[single, 1])
-            n = np.append(n, np.ones(single.sum(), np.int64))
-            return pa.RecordBatch.from_arrays([pa.array(d), pa.array((s << 24) + n)], ["doc_id", "place"])
+            place = np.array(places, np.int64).reshape(-1, 2)
+            d, s, n = first_windows(pieces, place[:, 0], place[:, 1], length)
+            rest = np.array(alone, np.int64).reshape(-1, 2)
+            return pa.RecordBatch.from_arrays([pa.array(np.append(d, rest[:, 0])), pa.array(np.append((s << 24) + n, rest[:, 1]))],
+                                              ["doc_id", "place"])
         for b in batches:
             for key, doc, start, piece in zip(*[b.column(i).to_pylist() for i in range(4)], strict=True):
-                if size > CHUNK and key != last:
-                    yield rows()
-                    held.clear()
-                    size = 0
-                last = key
-                old = held.get((key, piece))
-                if old is None:
-                    size += len(piece)
-                if old is None or (doc, start) < old:
-                    held[key, piece] = (doc, start)
-        if held:
+                if key != last:
+                    close()
+                    last = key
+                    if size > CHUNK or len(alone) > 200_000:
+                        yield rows()
+                        pieces, places, alone, size = [], [], [], 0
+                old = under.get(piece)
+                if old is None or (doc, start >> 2) < old[:2]:
+                    under[piece] = (doc, start >> 2, start & 3)
+        close()
+        if pieces or alone:
             yield rows()
     return each
 
@@ -274,18 +291,16 @@ def _without_repeats(length: int):
             out = []
             for packed, shared, firsts in zip(b.column(1), b.column(2), b.column(3), strict=True):
                 data = np.frombuffer(unpack(packed.as_py()), np.uint8)
-                if shared.as_py() is None:
+                shared, firsts = [np.empty(0, np.int64) if x.as_py() is None else x.values.to_numpy() for x in (shared, firsts)]
+                if (shared & 0xFFFFFF).sum() == (firsts & 0xFFFFFF).sum():  # every window is a first one
                     out.append((len(data), 0, 0, data.tobytes()))
                     continue
                 # +1 where a window's cover begins, -1 where it ends: first the windows, then their bytes.
                 def marked(places, n):
-                    at, step = places >> 24, np.zeros(n + 1, np.int32)
-                    np.add.at(step, at, 1)
-                    np.add.at(step, at + (places & 0xFFFFFF), -1)
+                    at = places >> 24
+                    step = np.bincount(at, minlength=n + 1) - np.bincount(at + (places & 0xFFFFFF), minlength=n + 1)
                     return np.cumsum(step)[:n] > 0
-                again = marked(shared.values.to_numpy(), len(data))
-                if firsts.as_py() is not None:
-                    again &= ~marked(firsts.values.to_numpy(), len(data))
+                again = marked(shared, len(data)) & ~marked(firsts, len(data))
                 at = np.flatnonzero(again)
                 gone = marked((at << 24) + length, len(data))
                 edges = np.count_nonzero(gone[1:] & ~gone[:-1]) + int(gone[:1].any())
@@ -297,7 +312,7 @@ def _without_repeats(length: int):
     return each
 
 
-def drop_repeats(docs: DataFrame, length: int = 100, crowded: int = 5_000) -> DataFrame:
+def drop_repeats(docs: DataFrame, length: int = 100, crowded: int = 10_000) -> DataFrame:
     """(doc_id, n_bytes, n_removed, n_spans, kept) for each row of ``docs`` (doc_id, text).
 
     Removes each byte covered by a string of ``length`` bytes that also starts earlier: in a
@@ -312,9 +327,11 @@ def drop_repeats(docs: DataFrame, length: int = 100, crowded: int = 5_000) -> Da
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     runs = _anchors(texts, length)
     often = runs.groupBy("key").agg(F.sum("weight").alias("n")).where("n > 1")
-    shared = cut_lineage(runs.join(often, "key").select("key", "doc_id", "place", (F.col("n") > crowded).alias("crowded")))
+    kind = F.when(F.col("n") > crowded, CROWDED).when(F.col("weight") > 1, PERIODIC).otherwise(PLAIN)
+    shared = write_and_read(runs.join(often, "key").select("key", "doc_id", "place", kind.alias("kind")),
+                            run_dir(docs.sparkSession, "shared_runs"))
     packed = _packed_texts(texts)
-    by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place", "crowded")).alias("runs"))
+    by_doc = shared.groupBy("doc_id").agg(F.collect_list(F.struct("key", "place", "kind")).alias("runs"))
     # Both joins with the texts are left joins, so that Spark shuffles the texts once for both.
     pieces = packed.join(by_doc, "doc_id", "left").select("doc_id", "packed", "runs").mapInArrow(
         _pieces(length), "key long, doc_id long, start long, piece binary")
