@@ -12,6 +12,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from functools import reduce
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from quarry.runtime import run_dir
 from quarry.sources.tables import write_and_read
 
-WORDS = re.compile(r"[^\W_]+").findall
+WORDS = re.compile(r"\w+").findall
 STEP = 32  # words; a passage is three steps long and a new one begins at each step
 LONGEST = 2 * STEP  # words of a benchmark passage; longer items are cut into several
 SLICE = 1_000  # benchmark items compared in one pass
@@ -50,7 +51,7 @@ def _as_terms(docs: DataFrame, vocabulary: dict[str, int]) -> DataFrame:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         get = shared.value.get
         for b in batches:
-            rows = [np.fromiter((get(w, -1) for w in WORDS(t.as_py().lower())), np.int32) for t in b.column(1)]
+            rows = [np.fromiter(map(get, WORDS(t.as_py().lower()), repeat(-1)), np.int32) for t in b.column(1)]
             ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
             flat = np.concatenate([*rows, np.empty(0, np.int32)])
             yield pa.RecordBatch.from_arrays([b.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(flat))],
@@ -186,20 +187,20 @@ def _leaks_of(docs: DataFrame, items: list, cosine: float, overlap: float) -> Da
     for (_, _, answer), own in zip(passages, numbers, strict=True):
         rare = sorted(set(own.tolist()), key=lambda t: (-idf[t], t))
         answers.append([vocabulary[w] for w in answer] or rare[:max(1, len(rare) // 4)])
-    shared = spark.sparkContext.broadcast((idf, basis * idf[:, None], vectors @ basis, numbers, answers,
-                                           [i for i, _, _ in passages]))
+    # The basis gives a passage's latent length; its products with the targets come from the same sums.
+    targets = basis @ (vectors @ basis).T
+    shared = spark.sparkContext.broadcast((idf, np.hstack([basis, targets]) * idf[:, None], basis.shape[1], numbers,
+                                           answers, [i for i, _, _ in passages]))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idf, weighted, targets, numbers, answers, names = shared.value
+        idf, weighted, rank, numbers, answers, names = shared.value
         for b in batches:
             best: dict[tuple[int, int], float] = {}
             for ids, first, flat in _groups(b):
                 latent, _, _ = _projected(flat, weighted, idf)
-                norm = np.linalg.norm(latent, axis=1)
-                some = np.flatnonzero(norm > 0)
-                near = latent[some] @ targets.T >= cosine * norm[some, None]
-                for w, k in zip(*np.nonzero(near), strict=True):
-                    step = some[w]
+                norm = np.sqrt(np.einsum("ij,ij->i", latent[:, :rank], latent[:, :rank]))
+                near = (latent[:, rank:] >= cosine * norm[:, None]) & (norm[:, None] > 0)
+                for step, k in zip(*np.nonzero(near), strict=True):
                     words, item = flat[step * STEP:(step + 3) * STEP], numbers[k]
                     share = common_words(item, words) / len(item)
                     known = set(words.tolist())

@@ -96,12 +96,12 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
 def first_windows(pieces: list[bytes], doc: np.ndarray, start: np.ndarray, length: int
                   ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs (doc, start, n) of windows with no equal window earlier among the pieces."""
+    if not pieces:
+        return (np.empty(0, np.int64),) * 3
     sizes = np.array([len(p) for p in pieces])
     text = np.frombuffer(b"".join(pieces), np.uint8)
     owner = np.repeat(np.arange(len(pieces)), sizes)
     offset = np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    if not pieces:
-        return (np.empty(0, np.int64),) * 3
     order = suffix_array(text, length)
     order = order[offset[order] <= sizes[owner[order]] - length]
     eights = _eights(text)
