@@ -39,7 +39,7 @@ HOUR_COLUMNS = [f"hour_{h:02d}" for h in HOURS]
 DEPTH_BUCKETS = [("pv1", 1, 1), ("pv2", 2, 2), ("pv3", 3, 3), ("pv4", 4, 4), ("pv5_10", 5, 9),
                  ("pv10_30", 10, 29), ("pv30_60", 30, 59), ("pv60_plus", 60, None)]
 
-MEMBER_ID_PATTERN = r"^[0-9a-zA-Z]{1,32}$"
+MEMBER_ID_PATTERN = r"^[0-9a-zA-Z]{1,32}\z"
 OWN_HOST = "shop.lumenmart.example"
 
 

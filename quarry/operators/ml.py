@@ -20,6 +20,9 @@ from quarry.runtime import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+# Vocabularies hold every term of the data; this is the largest size that Spark accepts.
+ALL_TERMS = (1 << 31) - 1
+
 
 # ---------------------------------------------------------------- splits and scaling
 
@@ -291,7 +294,7 @@ def roc_auc(df: DataFrame, score: str, label: str, positive=1) -> DataFrame:
     cum = cum.join(F.broadcast(totals), how="cross")  # one-row totals
     # a negative at this score is beaten by the positives above it; ties count half
     cum = cum.withColumn("wins", F.col("neg") * ((F.col("cum_pos") - F.col("pos")) + F.col("pos") * 0.5))
-    auc = cum.agg((F.sum("wins") / (F.first("tot_pos") * F.first("tot_neg"))).alias("auc"))
+    auc = cum.agg(F.try_divide(F.sum("wins"), F.first("tot_pos") * F.first("tot_neg")).alias("auc"))
     return cum.join(F.broadcast(auc), how="cross").select(
         F.col(score).alias("threshold"),
         F.when(F.col("tot_pos") > 0, F.col("cum_pos") / F.col("tot_pos")).alias("tpr"),
@@ -329,7 +332,7 @@ def naive_bayes_flags(docs: DataFrame, labels: DataFrame, seed: int = 5) -> Data
     labelled documents; every document gets a prediction and P(toxic)."""
     from quarry.functions.text import tokens
     toks = docs.select("doc_id", tokens(F.col("text")).alias("tokens"))
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0)
+    cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=ALL_TERMS)
     lab = toks.join(labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("double").alias("y")), "doc_id")
     lab = lab.withColumn("side", split_side(F.col("doc_id"), seed))
     train = lab.where(F.col("side") == "train")
@@ -373,7 +376,7 @@ def spectrum_classify(signals: DataFrame, key: str, col: str, label: str, bins:
                        "side")
 
 
-def cluster_topics(docs: DataFrame, k: int = 20, words: int = 30, seed: int = 1, vocab: int = 1 << 18) -> DataFrame:
+def cluster_topics(docs: DataFrame, k: int = 20, words: int = 30, seed: int = 1, vocab: int = ALL_TERMS) -> DataFrame:
     """K-means over TF-IDF vectors (counts x ln((N+1)/(df+1))) of tokens longer than one
     character; the heaviest distinct words of each cluster centre."""
     from pyspark.ml.feature import IDF

@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from quarry.operators.clickstream import first_member_days
 
 
-def load_member_days(registry: DataFrame, events: DataFrame, days: list[dt.date]) -> DataFrame:
+def load_member_days(registry: DataFrame, known: DataFrame, events: DataFrame, days: list[dt.date]) -> DataFrame:
     """Registry after loading ``days``: entries a load of those days added before are
     removed, then every valid new member whose first day is one of them is added
-    once. The result does not depend on which days were loaded before, or in what
+    once. Members of ``known`` were there before any load and stay as they are. The result does not depend on which days were loaded before, or in what
     order, so a rerun of any day is idempotent."""
     d = [F.lit(x.isoformat()).cast("date") for x in days]
-    kept = registry.where(~F.col("first_day").isin(*d))
+    loaded = F.col("first_day").isin(*d)
+    kept = registry.where(~loaded).unionByName(
+        registry.where(loaded).join(known.select("member_id"), "member_id", "left_semi"))
     firsts = first_member_days(events, kept.select("member_id")).where(F.col("first_day").isin(*d))
     added = firsts.select(F.col("u_mid").alias("member_id"), F.col("first_day"),
                           F.timestamp_millis("first_ms").alias("created_at"))

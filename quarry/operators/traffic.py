@@ -176,7 +176,7 @@ def stratified_sample(passages: DataFrame, n: int = 100, seed: int = 7) -> DataF
     day_quota = F.floor(F.lit(n) / days)
     per_hour = units.groupBy("date", "hour").agg(F.count(F.lit(1)).alias("cars"))
     w_day = Window.partitionBy("date")
-    per_hour = per_hour.withColumn("quota", F.floor(F.col("cars") / F.sum("cars").over(w_day) * day_quota))
+    per_hour = per_hour.withColumn("quota", F.floor(F.col("cars") * day_quota / F.sum("cars").over(w_day)))
     ranked = units.join(per_hour.select("date", "hour", "quota"), ["date", "hour"])
     key = F.md5(F.concat_ws("|", F.lit(str(seed)), F.col("car")))
     w = Window.partitionBy("date", "hour").orderBy(key, F.col("car"))
@@ -217,7 +217,7 @@ def congestion_features(passages: DataFrame) -> DataFrame:
     labels = means.select("monitor_id", (F.col("minute") - F.expr("INTERVAL 1 MINUTES")).alias("minute"),
                           F.least(F.lit(10), F.floor(F.col("s") / 10)).cast("int").alias("label"))
     return labels.join(minute_features(means), ["monitor_id", "minute"], "left").select(
-        "monitor_id", "minute", "label", "features")
+        "monitor_id", "minute", "label", F.coalesce("features", F.array_repeat(F.lit(None).cast("double"), 9)).alias("features"))
 
 
 def latest_minute_features(passages: DataFrame) -> DataFrame:

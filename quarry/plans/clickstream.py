@@ -124,7 +124,7 @@ def member_registry_update(spark, root):
     out = run_dir(spark, "member_registry")
     registry = write_and_read(known.select("member_id", "first_day", "created_at"), f"{out}/v0")
     days = [r[0] for r in events.select(day_of_ms(F.col("s_time")).alias("d")).distinct().collect()]
-    return write_and_read(load_member_days(registry, events, days), f"{out}/v1")
+    return write_and_read(load_member_days(registry, known, events, days), f"{out}/v1")
 
 
 def session_stats(spark, root):
@@ -228,16 +228,15 @@ def browser_report(spark, root):
     return _report(spark, "browser_report", keys, frames, BROWSER_MEASURES)
 
 
-def daily_event_load(spark, root, day: str | None = None):
+def daily_event_load(spark, root, day: str | None = None, log_folder: str = "/logs"):
     """Load one UTC day of deduplicated events into its partition of the event table.
 
     Reads the day's landed files and the next day's (late lines land there), and
     replaces partition ``day`` only, so reruns give identical content.
     """
     d = dt.date.fromisoformat(day) if day else dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
-    wanted = [d.strftime("%Y/%m/%d"), (d + dt.timedelta(days=1)).strftime("%Y/%m/%d")]
-    log = _log(spark, root)
-    log = log.where(F.regexp_extract("source_file", r"(\d{4}/\d{2}/\d{2})", 1).isin(*wanted))
+    begin, end = [f"{log_folder}/{d + dt.timedelta(days=n):%Y/%m/%d}" for n in (0, 2)]
+    log = _log(spark, root).where((F.col("source_file") >= begin) & (F.col("source_file") < end))
     ev = cs.dedupe_events(al.parse_lines(log))
     ev = ev.withColumn("day", day_of_ms(F.col("s_time"))).where(F.col("day") == F.lit(d.isoformat()).cast("date"))
     cols = ["day", "row_key", "s_time", "en", "pl", "u_ud", "u_sd", "u_mid", "ip", "b_iev", "p_url",

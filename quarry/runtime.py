@@ -31,11 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
     if not path:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         path = jdir.get() if jdir.isDefined() else None
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; quarry needs a shared folder for staged "
-            "tables, stream checkpoints and lineage cuts"
-        )
+    if not path:  # the warehouse is shared as well
+        path = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_checkpoints"
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")

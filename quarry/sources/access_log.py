@@ -43,6 +43,11 @@ def _fields(line: Column) -> Column:
     return F.split(no_trailing, SEPARATOR, -1)
 
 
+def _server_ms(seconds: Column) -> Column:
+    """Epoch milliseconds of a text in seconds; null if they don't fit a long."""
+    return F.floor(F.try_multiply(seconds.try_cast("decimal(38,18)"), F.lit(1000))).try_cast("bigint")
+
+
 def with_line_check(log: DataFrame) -> DataFrame:
     """Add ``_f`` (the fields) and ``reason`` (null for a valid line, else the first
     failing check: empty, fields, time, query)."""
@@ -50,7 +55,7 @@ def with_line_check(log: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("line").isNull() | (F.size("_f") == 1) & (strip_ws(F.col("line")) == ""), F.lit("empty"))
         .when(F.size("_f") != 4, F.lit("fields"))
-        .when(~F.get("_f", 1).rlike(SECONDS_PATTERN), F.lit("time"))
+        .when(~F.get("_f", 1).rlike(SECONDS_PATTERN) | _server_ms(F.get("_f", 1)).isNull(), F.lit("time"))
         .when(F.instr(F.get("_f", 3), "?") == 0, F.lit("query"))
     )
     return computed_once(df, reason=reason)
@@ -73,12 +78,11 @@ def parse_checked(checked: DataFrame) -> DataFrame:
     if "_q" not in checked.columns:
         checked = with_query(checked)
     df = checked.where(F.col("reason").isNull())
-    seconds = F.get("_f", 1).try_cast("decimal(38,18)")
     df = computed_once(
         df.select("source_file", "line_no", "_f", "_q"),
         ip=F.get("_f", 0),
-        s_time=F.floor(seconds * 1000).try_cast("bigint"),
-    ).where(F.col("s_time").isNotNull())
+        s_time=_server_ms(F.get("_f", 1)),
+    )
     cols = [F.col("source_file"), F.col("line_no"), F.col("ip"), F.col("s_time")]
     for k in NAMED_KEYS:
         v = F.try_element_at("_q", F.lit(k))

@@ -19,13 +19,13 @@ def read_text(spark: SparkSession, paths: Sequence[str] | str, with_file: bool =
 def read_delimited(spark: SparkSession, path: str, schema: StructType, sep: str = "\x01", header: bool = False,
                    null_value: str | None = None, footer_pattern: str | None = None) -> DataFrame:
     """Typed delimited text. Lines matching ``footer_pattern`` (trailer records) are
-    dropped before parsing; malformed fields become null."""
-    lines = spark.read.text(path)
+    dropped before parsing; malformed fields become null. With ``header`` the first line
+    of each file is left out."""
+    # As CSV of one column, each file loses exactly its first line.
+    one = {"sep": "\x00", "quote": "", "header": True}
+    lines = spark.read.schema("value string").options(**one).csv(path) if header else spark.read.text(path)
     if footer_pattern:
         lines = lines.where(~F.col("value").rlike(footer_pattern))
-    if header:
-        first = lines.limit(1)
-        lines = lines.join(first, "value", "left_anti")
     return parse_delimited(lines, "value", schema, sep, null_value)
 
 
@@ -41,7 +41,7 @@ def parse_delimited(lines: DataFrame, col: str, schema: StructType, sep: str = "
 
 def split_nested(col: str, item_sep: str = ",", kv_sep: str = ":") -> tuple:
     """Array and map columns from the inner delimiter levels of a field."""
-    return (F.split(F.col(col), item_sep), F.str_to_map(F.col(col), item_sep, kv_sep))
+    return (F.split(F.col(col), F.lit(item_sep)), F.str_to_map(F.col(col), F.lit(item_sep), F.lit(kv_sep)))
 
 
 def read_regex(lines: DataFrame, col: str, pattern: str, names: Sequence[str]) -> DataFrame:

@@ -102,7 +102,6 @@ def compact(df: DataFrame, path: str, target_bytes: int = 128 * 1024 * 1024,
     n_files = max(1, -(-rows // per_file))
     (df.repartition(n_files).write.mode("errorifexists").format(fmt)
        .option("maxRecordsPerFile", per_file).save(path))
-    spark.catalog.clearCache()
 
 
 def _input_bytes(df: DataFrame) -> int:

@@ -16,7 +16,7 @@ from quarry.operators.clickstream import EVENT_COLUMNS, dedupe_events
 from quarry.sources import access_log as al
 from quarry.sources.passages import PASSAGE_COLUMNS, RAW_COLUMNS, typed_passages
 from quarry.streaming.sinks import (BatchFolders, earlier_batches, file_stream, latest_rows,
-                                    null_safe_anti, read_batches, start)
+                                    null_safe_anti, read_batches, start, with_lateness)
 
 PASSAGES_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 CALLS_SCHEMA = T.StructType([
@@ -128,7 +128,7 @@ def log_to_hour_folders(spark: SparkSession, source: str, out: str, glob: str |
 
 def window_top_pages(spark: SparkSession, source: str, out: str, glob: str | None = None,
                      trigger: str | None = None, size: str = "60 minutes", slide: str = "15 seconds",
-                     watermark: str = "1 hour", n: int = 3) -> DataFrame:
+                     watermark: str | None = None, n: int = 3) -> DataFrame:
     """Streaming SQL over deduplicated page views: views per page in sliding event-time
     windows, and each window's top pages.
 
@@ -139,9 +139,9 @@ def window_top_pages(spark: SparkSession, source: str, out: str, glob: str | Non
     size_s, slide_s = _seconds(size), _seconds(slide)
     per = size_s // slide_s
     raw = file_stream(spark, source, al.ACCESS_LOG_SCHEMA, glob)
-    pv = (al.parse_lines(raw).where((F.col("en") == "e_pv") & ~is_blank(F.col("p_url")))
-          .withColumn("ts", F.timestamp_millis("s_time"))
-          .withWatermark("ts", watermark).dropDuplicates(EVENT_KEYS + ["ts"]))
+    views = (al.parse_lines(raw).where((F.col("en") == "e_pv") & ~is_blank(F.col("p_url")))
+             .withColumn("ts", F.timestamp_millis("s_time")))
+    pv = with_lateness(views, "ts", watermark).dropDuplicates(EVENT_KEYS + ["ts"])
     view = f"page_views_{abs(hash(out))}"
     pv.createOrReplaceTempView(view)
     panes = spark.sql(f"""
@@ -177,13 +177,12 @@ def window_top_pages(spark: SparkSession, source: str, out: str, glob: str | Non
 
 # ---------------------------------------------------------------- passages
 
-def typed_passage_stream(spark: SparkSession, source: str, glob: str | None, watermark: str) -> DataFrame:
+def typed_passage_stream(spark: SparkSession, source: str, glob: str | None, watermark: str | None) -> DataFrame:
     """Accepted passages of a raw passage stream; exact repeated raw rows count once
-    (deduplicated within the watermark, so the state stays bounded)."""
+    (with a watermark only within it, so that the state stays bounded)."""
     raw = file_stream(spark, source, PASSAGES_SCHEMA, glob)
     t = typed_passages(raw).where(F.col("reason").isNull())
-    return (t.withWatermark("action_time", watermark)
-            .dropDuplicates([f"_{c}" for c in RAW_COLUMNS] + ["action_time"]))
+    return with_lateness(t, "action_time", watermark).dropDuplicates([f"_{c}" for c in RAW_COLUMNS] + ["action_time"])
 
 
 def _seconds(interval: str) -> int:
@@ -192,7 +191,7 @@ def _seconds(interval: str) -> int:
 
 
 def congestion(spark: SparkSession, source: str, out: str, glob: str | None = None, trigger: str | None = None,
-               size: str = "300 seconds", slide: str = "5 seconds", watermark: str = "1 hour") -> DataFrame:
+               size: str = "300 seconds", slide: str = "5 seconds", watermark: str | None = None) -> DataFrame:
     """Mean speed per monitor over sliding event-time windows.
 
     The stream keeps one state row per (monitor, slide-long pane) instead of one per
@@ -259,7 +258,7 @@ def first_seen_cars(spark: SparkSession, source: str, out: str, glob: str | None
 
 
 def blacklist_cars(spark: SparkSession, source: str, out: str, blacklist: DataFrame, glob: str | None = None,
-                   trigger: str | None = None, watermark: str = "1 hour") -> DataFrame:
+                   trigger: str | None = None, watermark: str | None = None) -> DataFrame:
     """Passages of cars not flagged true on the blacklist (a stream-static anti-join)."""
     p = typed_passage_stream(spark, source, glob, watermark).select(*PASSAGE_COLUMNS)
     flagged = blacklist.where(F.col("flag")).select("car")
@@ -272,7 +271,7 @@ def blacklist_cars(spark: SparkSession, source: str, out: str, blacklist: DataFr
 
 
 def blacklist_hits(spark: SparkSession, source: str, out: str, blacklist: DataFrame, glob: str | None = None,
-                   trigger: str | None = None, watermark: str = "1 hour") -> DataFrame:
+                   trigger: str | None = None, watermark: str | None = None) -> DataFrame:
     """Running count of passages per blacklisted (flag true) car."""
     p = typed_passage_stream(spark, source, glob, watermark)
     hits = p.join(blacklist.where(F.col("flag")).select("car"), "car", "left_semi").groupBy("car").agg(
@@ -285,7 +284,7 @@ def blacklist_hits(spark: SparkSession, source: str, out: str, blacklist: DataFr
 
 
 def running_monitor_counts(spark: SparkSession, source: str, out: str, glob: str | None = None,
-                           trigger: str | None = None, watermark: str = "1 hour") -> DataFrame:
+                           trigger: str | None = None, watermark: str | None = None) -> DataFrame:
     """Running passages and distinct cars per monitor since the start, as two stateful
     queries over one source: a count, and a (monitor, car) deduplication then a count."""
     p = typed_passage_stream(spark, source, glob, watermark)
@@ -310,10 +309,10 @@ def _call_stream(spark, source, glob):
 
 
 def dropped_calls(spark: SparkSession, source: str, out: str, glob: str | None = None,
-                  trigger: str | None = None, watermark: str = "3 hours") -> DataFrame:
+                  trigger: str | None = None, watermark: str | None = None) -> DataFrame:
     """Running calls and dropped calls per (UTC day, cell); in production the trigger
     is every 5 seconds of processing time."""
-    s = _call_stream(spark, source, glob).withWatermark("ts", watermark)
+    s = with_lateness(_call_stream(spark, source, glob), "ts", watermark)
     agg = (s.groupBy(F.window("ts", "1 day").alias("w"), "cell")
            .agg(F.count(F.lit(1)).alias("calls"), F.count_if(F.col("type").isin(1, 2)).alias("dropped"))
            .select(utc_date(F.col("w.start")).alias("day"), "cell", "calls", "dropped"))
@@ -346,7 +345,7 @@ def calls_per_cell_hour(spark: SparkSession, source: str, out: str, glob: str |
     late = (F.unix_micros("received_at") - F.unix_micros("ts")) > lateness_minutes * 60 * 1_000_000
     start(s.where(late).writeStream.foreachBatch(BatchFolders(f"{out}/late"))
           .option("checkpointLocation", f"{out}/checkpoint_late"), trigger)
-    on_time = s.where(~late).withWatermark("ts", f"{lateness_minutes} minutes")
+    on_time = s.where(~late)  # no watermark: files may arrive in any order
     agg = (on_time.groupBy(F.window("ts", "1 hour").alias("w"), "cell")
            .agg(F.count(F.lit(1)).alias("calls"), F.coalesce(F.sum("length"), F.lit(0)).cast("bigint").alias("talk_seconds"))
            .select("cell", F.col("w.start").alias("hour"), "calls", "talk_seconds"))
@@ -358,10 +357,10 @@ def calls_per_cell_hour(spark: SparkSession, source: str, out: str, glob: str |
 
 
 def callbacks(spark: SparkSession, source: str, out: str, glob: str | None = None, trigger: str | None = None,
-              within_minutes: int = 10, watermark: str = "3 hours") -> DataFrame:
+              within_minutes: int = 10, watermark: str | None = None) -> DataFrame:
     """Stream-stream self-join: calls returned by the callee within ``within_minutes``."""
-    x = _call_stream(spark, source, glob).withWatermark("ts", watermark).alias("x")
-    y = _call_stream(spark, source, glob).withWatermark("ts", watermark).alias("y")
+    x = with_lateness(_call_stream(spark, source, glob), "ts", watermark).alias("x")
+    y = with_lateness(_call_stream(spark, source, glob), "ts", watermark).alias("y")
     cond = ((F.col("y.number") == F.col("x.other")) & (F.col("y.other") == F.col("x.number"))
             & (F.col("x.number") != F.col("x.other")) & (F.col("y.ts") > F.col("x.ts"))
             & (F.col("y.ts") <= F.col("x.ts") + F.expr(f"INTERVAL {within_minutes} MINUTES")))

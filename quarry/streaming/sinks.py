@@ -17,14 +17,25 @@ from pyspark.sql.types import StructType
 
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, glob: str | None = None,
-                max_files: int = 1, fmt: str = "parquet") -> DataFrame:
-    """New files of ``source`` (a folder), each read once, with an explicit schema."""
-    r = spark.readStream.schema(schema).format(fmt).option("maxFilesPerTrigger", max_files)
+                max_files: int | None = None, fmt: str = "parquet") -> DataFrame:
+    """New files of ``source`` (a folder or pattern), each read once, with an explicit schema.
+
+    A micro-batch takes all files that are there, or at most ``max_files``.
+    """
+    r = spark.readStream.schema(schema).format(fmt)
+    if max_files:
+        r = r.option("maxFilesPerTrigger", max_files)
     if glob:
         r = r.option("pathGlobFilter", glob)
     return r.load(source)
 
 
+def with_lateness(df: DataFrame, column: str, watermark: str | None) -> DataFrame:
+    """Bound the state by ``watermark``; rows that come later are then dropped. Without one
+    no row is ever late, and the state grows with the number of keys."""
+    return df.withWatermark(column, watermark) if watermark else df
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,7 +62,7 @@ def earlier_batches(spark: SparkSession, path: str, batch_id: int, schema: Struc
     """Rows that batches before ``batch_id`` wrote under ``path`` (None if none)."""
     if not path_exists(spark, path):
         return None
-    return spark.read.schema(schema.add("batch_id", "long")).parquet(path).where(F.col("batch_id") < batch_id)
+    return spark.read.schema(StructType(list(schema.fields)).add("batch_id", "long")).parquet(path).where(F.col("batch_id") < batch_id)
 
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
