@@ -86,9 +86,12 @@ def _groups(batch: pa.RecordBatch, most: int = 400_000) -> Iterator[tuple[np.nda
         yield out()
 
 
-def _projected(flat: np.ndarray, weighted: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each passage's weighted sum of term rows; the terms that count and their steps."""
-    at = np.flatnonzero((flat >= 0) & (idf[flat] > 0))
+def _projected(flat: np.ndarray, weighted: np.ndarray, idf: np.ndarray, among: np.ndarray | bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each passage's weighted sum of term rows; the terms that count and their steps.
+
+    ``among`` marks the words that are looked at.
+    """
+    at = np.flatnonzero((flat >= 0) & (idf[flat] > 0) & among)
     term, step = flat[at], at // STEP
     sums = np.zeros((len(flat) // STEP + 2, weighted.shape[1]), np.float32)
     if len(at):
@@ -187,20 +190,30 @@ def _leaks_of(docs: DataFrame, items: list, cosine: float, overlap: float) -> Da
     for (_, _, answer), own in zip(passages, numbers, strict=True):
         rare = sorted(set(own.tolist()), key=lambda t: (-idf[t], t))
         answers.append([vocabulary[w] for w in answer] or rare[:max(1, len(rare) // 4)])
-    # The basis gives a passage's latent length; its products with the targets come from the same sums.
-    targets = basis @ (vectors @ basis).T
-    shared = spark.sparkContext.broadcast((idf, np.hstack([basis, targets]) * idf[:, None], basis.shape[1], numbers,
+    # A passage needs half of an answer's terms, so one with fewer terms of any answer is no match.
+    telling = np.zeros(len(idf) + 1, bool)  # the last entry stands for words outside the vocabulary
+    telling[[t for own in answers for t in own]] = True
+    fewest = min((len(own) + 1) // 2 for own in answers)
+    shared = spark.sparkContext.broadcast((idf, basis * idf[:, None], vectors @ basis, telling, fewest, numbers,
                                            answers, [i for i, _, _ in passages]))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        idf, weighted, rank, numbers, answers, names = shared.value
+        idf, weighted, targets, telling, fewest, numbers, answers, names = shared.value
         for b in batches:
             best: dict[tuple[int, int], float] = {}
             for ids, first, flat in _groups(b):
-                latent, _, _ = _projected(flat, weighted, idf)
-                norm = np.sqrt(np.einsum("ij,ij->i", latent[:, :rank], latent[:, :rank]))
-                near = (latent[:, rank:] >= cosine * norm[:, None]) & (norm[:, None] > 0)
-                for step, k in zip(*np.nonzero(near), strict=True):
+                count = np.append(telling[flat].reshape(-1, STEP).sum(1), (0, 0))
+                possible = count[:-2] + count[1:-1] + count[2:] >= fewest
+                steps = possible.copy()
+                steps[1:] |= possible[:-1]
+                steps[2:] |= possible[:-2]
+                latent, _, _ = _projected(flat, weighted, idf, np.repeat(steps, STEP))
+                some = np.flatnonzero(possible)
+                latent = latent[some]
+                norm = np.sqrt(np.einsum("ij,ij->i", latent, latent))
+                near = (latent @ targets.T >= cosine * norm[:, None]) & (norm[:, None] > 0)
+                for w, k in zip(*np.nonzero(near), strict=True):
+                    step = some[w]
                     words, item = flat[step * STEP:(step + 3) * STEP], numbers[k]
                     share = common_words(item, words) / len(item)
                     known = set(words.tolist())
