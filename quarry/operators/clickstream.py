@@ -52,20 +52,21 @@ def event_row_key(s_time: Column, parts: Sequence[Column]) -> Column:
     return F.concat(s_time.cast("string"), F.lit("_"), (crc % F.lit(100_000_000)).cast("string"))
 
 
-def dedupe_events(parsed: DataFrame) -> DataFrame:
+def dedupe_events(parsed: DataFrame, more: Sequence[str] = ()) -> DataFrame:
     """One row per (s_time, u_ud, u_mid, en) among the six event kinds, nulls equal.
 
     The row with the smallest (source_file, line_no) is kept. The aggregate combines
-    map-side, so repeated landings collapse before the shuffle.
+    map-side, so repeated landings collapse before the shuffle. ``more`` names columns of
+    ``parsed`` to keep besides the usual ones.
     """
     keys = ["s_time", "u_ud", "u_mid", "en"]
-    rest = [c for c in EVENT_COLUMNS if c not in keys and c not in ("row_key", "source_file", "line_no")]
+    rest = [c for c in EVENT_COLUMNS if c not in keys and c not in ("row_key", "source_file", "line_no")] + list(more)
     kept = (parsed.where(F.col("en").isin(*EVENT_KINDS))
             .groupBy(*keys)
             .agg(F.min(F.struct("source_file", "line_no", *rest)).alias("r")))
     out = kept.select(*keys, "r.*")
     out = out.withColumn("row_key", event_row_key(F.col("s_time"), [F.col("u_ud"), F.col("u_mid"), F.col("en")]))
-    return out.select(*EVENT_COLUMNS)
+    return out.select(*EVENT_COLUMNS, *more)
 
 
 def with_day(events: DataFrame) -> DataFrame:
@@ -480,3 +481,66 @@ def assign_dimension_keys(members: DataFrame, prior: DataFrame | None, cols: Seq
     w = Window.orderBy(*cols)
     numbered = new.select((base + F.row_number().over(w)).cast("int").alias("id"), *cols)
     return numbered if kept is None else kept.unionByName(numbered)
+
+
+# ---------------------------------------------------------------- orders and custom events
+
+ORDER_KINDS = {"e_crt": "order", "e_cs": "paid", "e_cr": "refunded"}
+
+
+def custom_event_report(events: DataFrame) -> DataFrame:
+    """Custom events per day, platform, category and action: rows, distinct visitors and
+    mean duration. ``events`` must hold ``ca``, ``ac`` and ``du``."""
+    rows = (_platform_rows(events).where((F.col("en") == "e_e") & ~is_blank(F.col("ca")) & ~is_blank(F.col("ac")))
+            .withColumnsRenamed({"ca": "category", "ac": "action"}))
+    dims = ["day", "platform", "category", "action"]
+    visitor = F.when(~is_blank(F.col("u_ud")), F.col("u_ud"))
+    return rollup_levels(rows, dims, [dims, ["day", "category", "action"]],
+                         [F.count(F.lit(1)).alias("events"), F.count_distinct(visitor).alias("visitors"),
+                          F.avg("du").alias("mean_duration")])
+
+
+def orders(events: DataFrame) -> DataFrame:
+    """One row per order id: amount, currency, payment type and the first day of each kind
+    of event. Later events may name only the order, so each attribute is the first one given
+    in any of its events. ``events`` must hold ``cut`` and ``pt``."""
+    rows = events.where(F.col("en").isin(*ORDER_KINDS) & ~is_blank(F.col("oid")))
+
+    def first(col: str, given: Column) -> Column:
+        return F.min(F.when(given, F.struct("s_time", "source_file", "line_no", col)))[col]
+
+    return rows.groupBy("oid").agg(
+        first("cua", F.col("cua").isNotNull()).alias("amount"),
+        F.coalesce(first("cut", ~is_blank(F.col("cut"))), F.lit(UNKNOWN)).alias("currency"),
+        F.coalesce(first("pt", ~is_blank(F.col("pt"))), F.lit(UNKNOWN)).alias("payment_type"),
+        *[day_of_ms(F.min(F.when(F.col("en") == en, F.col("s_time")))).alias(f"{kind}_day") for en, kind in ORDER_KINDS.items()])
+
+
+def order_report(events: DataFrame) -> DataFrame:
+    """Orders placed, paid and refunded per day, currency and payment type, with amounts."""
+    steps = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), F.col(f"{k}_day").alias("day")) for k in ORDER_KINDS.values()]))
+    rows = (orders(events).select("currency", "payment_type", "amount", steps.alias("step"))
+            .select("step.*", "currency", "payment_type", "amount").where(F.col("day").isNotNull()))
+    amount = F.coalesce("amount", F.lit(0)).cast("decimal(18,2)")
+    return rows.groupBy("day", "currency", "payment_type").agg(
+        F.count_if(F.col("kind") == "order").alias("orders"),
+        *[F.count_if(F.col("kind") == k).alias(f"{k}_orders") for k in ("paid", "refunded")],
+        *[F.sum(F.when(F.col("kind") == k, amount).otherwise(F.lit(0).cast("decimal(18,2)"))).alias(f"{k}_amount")
+          for k in ORDER_KINDS.values()])
+
+
+# ---------------------------------------------------------------- visitor profiles
+
+def visitor_day(events: DataFrame) -> DataFrame:
+    """What one or more days add to each visitor's profile: one row per visitor and day."""
+    rows = with_day(events).where(~is_blank(F.col("u_ud")))
+    member = F.max(F.when(~is_blank(F.col("u_mid")), F.struct("s_time", "u_mid")))
+    return rows.groupBy("day", "u_ud").agg(F.count_if(F.col("en") == "e_pv").alias("page_views"),
+                                           F.count_if(F.col("en") == "e_crt").alias("orders"), member.alias("member"))
+
+
+def visitor_profiles(days: DataFrame) -> DataFrame:
+    """Profiles from the rows of ``visitor_day`` of all loaded days."""
+    return days.groupBy("u_ud").agg(
+        F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("active_days"),
+        F.sum("page_views").alias("page_views"), F.sum("orders").alias("orders"), F.max("member")["u_mid"].alias("member_id"))

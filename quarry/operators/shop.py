@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import parse_utc
 from quarry.functions.text import strip_ws
 from quarry.operators.relational import top_n_per_group
 
@@ -80,3 +81,9 @@ def action_cogroup(actions: DataFrame) -> DataFrame:
     return rows.groupBy("user_id").agg(
         F.sort_array(F.collect_set(F.when(F.col("action") == "click", F.col("item_id")))).alias("clicked"),
         F.sort_array(F.collect_set(F.when(F.col("action") == "alipay", F.col("item_id")))).alias("paid"))
+
+
+def with_action_time(actions: DataFrame) -> DataFrame:
+    """Add ``action_time``: ``vtime`` such as 2027/1/5 9:07 as a UTC time, null if it is none."""
+    unpadded = F.col("vtime").rlike(r"^[0-9]{4}/[1-9][0-9]?/[1-9][0-9]? (0|[1-9][0-9]?):[0-9]{2}\z")
+    return actions.withColumn("action_time", F.when(unpadded, parse_utc(F.col("vtime"), "yyyy/M/d H:mm")))

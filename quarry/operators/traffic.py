@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import utc_date, utc_hour, utc_trunc_minute
+from quarry.operators.aggregates import register_trimmed_mean
 from quarry.operators.relational import top_n_per_group
 from quarry.runtime import checked_broadcast
 
@@ -226,3 +227,41 @@ def latest_minute_features(passages: DataFrame) -> DataFrame:
     means = minute_means(passages)
     last = means.groupBy("monitor_id").agg(F.max("minute").alias("minute"))
     return minute_features(means).join(last, ["monitor_id", "minute"], "left_semi")
+
+
+def car_following(passages: DataFrame, first: str | None = None, last: str | None = None,
+                  cars: Sequence[str] | None = None, seconds: int = 300, monitors: int = 3) -> DataFrame:
+    """Cars that pass the same monitors as another car shortly after it, on the same day.
+
+    Optional: an inclusive date range and the followed cars. Passages meet only within a
+    monitor and a time slot, so a busy monitor is spread over its slots.
+    """
+    rows = passages.select("date", "monitor_id", "car", F.unix_seconds("action_time").alias("t")).distinct()
+    if first:
+        rows = rows.where(F.col("date") >= F.lit(first).cast("date"))
+    if last:
+        rows = rows.where(F.col("date") <= F.lit(last).cast("date"))
+    ahead = rows.where(F.col("car").isin(*cars)) if cars is not None else rows
+    slot = F.floor(F.col("t") / seconds)
+    ahead = ahead.withColumn("slot", F.explode(F.array(slot, slot + 1))).withColumnRenamed("t", "t0")
+    behind = rows.withColumn("slot", slot).withColumnRenamed("car", "follower")
+    pairs = ahead.join(behind, ["date", "monitor_id", "slot"]).where(
+        (F.col("car") != F.col("follower")) & (F.col("t") > F.col("t0")) & (F.col("t") <= F.col("t0") + seconds))
+    return (pairs.select("date", "car", "follower", "monitor_id").distinct()
+            .groupBy("date", "car", "follower").agg(F.count(F.lit(1)).alias("monitors"))
+            .where(F.col("monitors") >= monitors))
+
+
+def monitor_typical_speed(passages: DataFrame) -> DataFrame:
+    """Mean speed per monitor and hour of day without the slowest and fastest tenth.
+
+    Equal speeds are counted first, so a busy monitor comes down to one row per speed.
+    """
+    spark = passages.sparkSession
+    register_trimmed_mean(spark)
+    speeds = (passages.groupBy("monitor_id", utc_hour(F.col("action_time")).alias("hour"), "speed")
+              .agg(F.count(F.lit(1)).alias("n")))
+    # Python aggregates can't stand beside others, so a window adds the totals first.
+    return spark.sql("""SELECT monitor_id, hour, passages, trimmed_mean(speed, n) AS typical_speed
+                        FROM (SELECT *, sum(n) OVER (PARTITION BY monitor_id, hour) AS passages FROM {speeds})
+                        GROUP BY monitor_id, hour, passages""", speeds=speeds)

@@ -12,15 +12,22 @@ from quarry.functions.text import is_blank
 from quarry.operators import clickstream as cs
 from quarry.runtime import run_dir
 from quarry.sources import access_log as al
-from quarry.sources.tables import overwrite_partitions, read_table, spread, upsert, write_and_read
+from quarry.sources.tables import overwrite_partitions, read_table, replace_day, spread, upsert, write_and_read
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "access_log"))
 
 
-def _events(spark: SparkSession, root: str) -> DataFrame:
-    return cs.dedupe_events(al.parse_lines(_log(spark, root)))
+def _events(spark: SparkSession, root: str, *more: str) -> DataFrame:
+    return cs.dedupe_events(al.parse_lines(_log(spark, root)), more)
+
+
+def _events_by_day(spark: SparkSession, root: str, folder: str, *columns: str) -> tuple[DataFrame, list[dt.date]]:
+    """Write the deduplicated events once, by day, for jobs that load one day at a time."""
+    events = cs.with_day(_events(spark, root)).select("day", *columns)
+    table = write_and_read(events.repartition("day", F.pmod(F.hash("s_time"), F.lit(8))), folder, partition_by=["day"])
+    return table, sorted(r.day for r in table.select("day").distinct().collect())
 
 
 def parse_access_log(spark, root):
@@ -265,3 +272,60 @@ def index_log_lines(spark, root):
     from quarry.operators.relational import with_dense_index
     lines = al.distinct_lines(_log(spark, root)).select("source_file", "line_no")
     return with_dense_index(lines, [F.col("source_file"), F.col("line_no")], "idx").select("idx", "source_file", "line_no")
+
+
+def custom_event_report(spark, root):
+    """Custom tracker events per day, platform, category and action."""
+    return cs.custom_event_report(_events(spark, root, "ca", "ac", "du"))
+
+
+def order_report(spark, root):
+    """Orders placed, paid and refunded per day, currency and payment type."""
+    return cs.order_report(_events(spark, root, "cut", "pt"))
+
+
+def load_visitor_day(events: DataFrame, table: str, day: dt.date) -> None:
+    """Load the events of ``day`` into the visitor table; loading it again replaces its share."""
+    replace_day(cs.visitor_day(events.where(F.col("day") == F.lit(day))), table, "day", day)
+
+
+def visitor_profiles(spark, root, table: str | None = None):
+    """Load every day into the visitor table, one by one, and return the profiles.
+
+    ``table`` is the folder of a lasting table; without it, the job starts a new one.
+    """
+    out = run_dir(spark, "visitor_profiles")
+    table = table or f"{out}/visitors"
+    events, days = _events_by_day(spark, root, f"{out}/events", "s_time", "en", "u_ud", "u_mid")
+    for day in days:
+        load_visitor_day(events, table, day)
+    schema = "u_ud string, page_views bigint, orders bigint, member struct<s_time:bigint,u_mid:string>, day date"
+    loaded = spark.read.schema(schema).parquet(table) if days else spark.createDataFrame([], schema)
+    return cs.visitor_profiles(loaded)
+
+
+REGISTRY_SCHEMA = "member_id string, first_day date, created_at timestamp, loaded_day date"
+
+
+def load_registry_day(events: DataFrame, table: str, day: dt.date) -> None:
+    """Add the new members of ``day`` to the registry table. Days are loaded in order; a
+    rerun replaces only what this job added for that day."""
+    from quarry.operators.registry import members_of_day
+    others = (events.sparkSession.read.schema(REGISTRY_SCHEMA).parquet(table)
+              .where(F.col("loaded_day").isNull() | (F.col("loaded_day") != F.lit(day))))
+    replace_day(members_of_day(events.where(F.col("day") == F.lit(day)), others), table, "loaded_day", day)
+
+
+def rerun_member_day(spark, root, day: str):
+    """Load all days into a registry table, then ``day`` once more; ``reloaded`` marks the
+    entries that the rerun wrote. Members known before the load have no ``loaded_day``."""
+    out = run_dir(spark, "member_days")
+    table, again = f"{out}/registry", dt.date.fromisoformat(day)
+    known = read_table(spark, root, "member_registry").select("member_id", "first_day", "created_at")
+    write_and_read(known.withColumn("loaded_day", F.lit(None).cast("date")), table, partition_by=["loaded_day"])
+    events, days = _events_by_day(spark, root, f"{out}/events", "s_time", "u_mid")
+    for d in [*days, again]:
+        load_registry_day(events, table, d)
+    reloaded = F.coalesce(F.col("loaded_day") == F.lit(again), F.lit(False))
+    return (spark.read.schema(REGISTRY_SCHEMA).parquet(table)
+            .select("member_id", "first_day", "created_at", reloaded.alias("reloaded")))

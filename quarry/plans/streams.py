@@ -75,3 +75,7 @@ def calls_per_cell_hour(spark, root):
 
 def stream_callbacks(spark, root):
     return jobs.callbacks(spark, _files(root, "call_records"), run_dir(spark, "stream_callbacks"))
+
+
+def stream_session_orders(spark, root):
+    return jobs.session_orders(spark, _files(root, "access_log"), run_dir(spark, "stream_session_orders"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import json
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -157,3 +159,36 @@ def traffic_task_summary(spark, root, task: str | None = None):
 def speed_linear_regression(spark, root):
     from quarry.operators.ml import speed_regression
     return speed_regression(passages(spark, root))
+
+
+def car_following(spark, root, first: str | None = None, last: str | None = None, cars: list[str] | None = None):
+    """Cars that follow another car past three or more monitors."""
+    return tr.car_following(passages(spark, root), first, last, cars)
+
+
+def monitor_typical_speed(spark, root):
+    """Typical speed per monitor and hour of day."""
+    return tr.monitor_typical_speed(passages(spark, root))
+
+
+def passage_retention(spark, root, day: str | None = None, keep_days: int = 14):
+    """Keep a passage table to ``keep_days`` days before ``day`` (default: yesterday in UTC).
+
+    The job makes a catalog table of its own, registers the date folders that landed in it, and
+    drops expired dates with their files; files of kept dates are not touched. Returns the
+    rows of each date before the job, and whether it was dropped.
+    """
+    today = dt.date.fromisoformat(day) if day else dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
+    oldest = F.lit(today - dt.timedelta(days=keep_days))
+    name = f"passages_{uuid.uuid4().hex}"
+    rows = passages(spark, root)
+    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema)
+    spark.sql(f"CREATE TABLE {name} ({fields}) USING parquet PARTITIONED BY (`date`)")
+    place = spark.sql(f"DESCRIBE FORMATTED {name}").where("col_name = 'Location'").first().data_type
+    rows.write.mode("append").partitionBy("date").parquet(place)
+    spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
+    counts = spark.table(name).groupBy("date").agg(F.count(F.lit(1)).alias("passages"))
+    report = write_and_read(counts.withColumn("dropped", F.col("date") <= oldest), f"{run_dir(spark, 'retention')}/report")
+    for r in report.where("dropped").select("date").collect():
+        spark.sql(f"ALTER TABLE {name} DROP PARTITION (`date` = DATE'{r.date}')")
+    return report

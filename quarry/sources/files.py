@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -63,3 +63,45 @@ def write_bucketed(df: DataFrame, table: str, col: str, n: int, sort: bool = Tru
     if sort:
         w = w.sortBy(col)
     w.saveAsTable(table)
+
+
+def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """Quoted CSV files with a header line each, every text as it was written.
+
+    Quotes are doubled inside quoted fields, which may hold line breaks, so a file is read as
+    a whole by one task: export many files rather than a large one. A field without quotes
+    and text is null; a quoted one without text is an empty text.
+    """
+    no_text = "\ue000"  # a private character: no field is read as null because of its text
+    return (spark.read.schema(schema)
+            .options(header=True, multiLine=True, quote='"', escape='"', nullValue=no_text, emptyValue="",
+                     ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False, maxCharsPerColumn=-1)
+            .csv(path))
+
+
+# Characters of nested text: between fields, between items or map entries, between key and
+# value; and the text that stands for null.
+FIELD, ITEM, KEY, NULL = "\x01", "\x02", "\x03", "\\N"
+
+
+def read_nested(spark: SparkSession, path: str, fields: dict[str, str]) -> DataFrame:
+    """Nested delimited text, one row per line: ``fields`` gives each column's kind in order,
+    ``text``, ``list`` or ``map``. An empty field is an empty list or map."""
+    parts = F.split("value", FIELD, -1)
+
+    def text(c: Column) -> Column:
+        return F.when(c != NULL, c)
+
+    def pair(entry: Column) -> Column:
+        kv = F.split(entry, KEY, 2)
+        return F.struct(F.get(kv, 0), text(F.get(kv, 1)))
+
+    def column(i: int, kind: str) -> Column:
+        field = text(F.get(parts, i))
+        if kind == "text":
+            return field
+        items = F.when(field == "", F.array().cast("array<string>")).otherwise(F.split(field, ITEM, -1))
+        return F.transform(items, text) if kind == "list" else F.map_from_entries(F.transform(items, pair))
+
+    lines = spark.read.option("lineSep", "\n").text(path)
+    return lines.select(*[column(i, kind).alias(name) for i, (name, kind) in enumerate(fields.items())])

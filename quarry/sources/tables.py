@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -62,6 +63,15 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str])
        .partitionBy(*partition_by).parquet(path))
 
 
+def replace_day(df: DataFrame, table: str, column: str, day: dt.date) -> None:
+    """Make ``df`` the only content of the partition ``column=day`` of a table of days.
+
+    Other days stay as they are, and a day without rows leaves an empty partition. If a load
+    is cut off, loading the day again repairs it.
+    """
+    df.drop(column).write.mode("overwrite").parquet(f"{table}/{column}={day.isoformat()}")
+
+
 def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str],
            columns: Sequence[str]) -> DataFrame:
     """Insert new keys; on a matching key replace only ``columns``.

@@ -6,17 +6,18 @@ written twice."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.functions.dates import day_of_ms, utc_date
-from quarry.functions.text import is_blank
+from quarry.functions.dates import day_of_ms, utc_date, utc_trunc_hour
+from quarry.functions.text import is_blank, strip_ws
 from quarry.operators.clickstream import EVENT_COLUMNS, dedupe_events
 from quarry.sources import access_log as al
 from quarry.sources.passages import PASSAGE_COLUMNS, RAW_COLUMNS, typed_passages
+from quarry.streaming.operators import stream_union
 from quarry.streaming.sinks import (BatchFolders, earlier_batches, file_stream, latest_rows,
-                                    null_safe_anti, read_batches, start, with_lateness)
+                                    null_safe_anti, path_exists, read_batches, start, with_lateness)
 
 PASSAGES_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 CALLS_SCHEMA = T.StructType([
@@ -56,7 +57,41 @@ def clean_events(spark: SparkSession, source: str, out: str, glob: str | None =
 
     raw = file_stream(spark, source, al.ACCESS_LOG_SCHEMA, glob)
     start(raw.writeStream.foreachBatch(batch).option("checkpointLocation", f"{out}/checkpoint"), trigger)
-    return read_batches(spark, table, _event_schema(spark)).select(*EVENT_COLUMNS)
+    return event_batches(spark, out).select(*EVENT_COLUMNS)
+
+
+def event_batches(spark: SparkSession, out: str) -> DataFrame:
+    """The events that ``clean_events`` wrote to ``out``, with their ``day`` and ``batch_id``."""
+    return read_batches(spark, f"{out}/events", _event_schema(spark))
+
+
+def session_orders(spark: SparkSession, source: str, out: str, glob: str | None = None) -> DataFrame:
+    """The pages each session viewed in an hour beside the orders it placed.
+
+    New log lines first become deduplicated events. Page views and orders are then two
+    streams over the events, brought together per (session, hour) in one keyed state; a side
+    without rows is an empty list. Every call takes what is new and returns when done.
+    """
+    clean_events(spark, source, out, glob)
+    events = f"{out}/events"
+    if not path_exists(spark, events):  # no file has landed yet
+        return spark.createDataFrame([], "session string, hour timestamp, pages array<string>, orders array<string>")
+    schema = T.StructType([f for f in _event_schema(spark) if f.name in ("s_time", "en", "u_sd", "p_url", "oid")])
+
+    def side(kind: str, value: str, name: str) -> DataFrame:
+        s = file_stream(spark, events, schema).where((F.col("en") == kind) & ~is_blank(F.col(value)) & ~is_blank(F.col("u_sd")))
+        return s.select(strip_ws(F.col("u_sd")).alias("session"), utc_trunc_hour(F.timestamp_millis("s_time")).alias("hour"),
+                        F.lit(name).alias("side"), F.struct("s_time", F.col(value).alias("value")).alias("item"))
+
+    def in_order(name: str) -> Column:
+        items = F.sort_array(F.collect_list(F.when(F.col("side") == name, F.col("item"))))
+        return F.transform(items, lambda x: x["value"]).alias(name)
+
+    both = stream_union(side("e_pv", "p_url", "pages"), side("e_crt", "oid", "orders"))
+    grouped = both.groupBy("session", "hour").agg(in_order("pages"), in_order("orders"))
+    start(grouped.writeStream.outputMode("update").foreachBatch(BatchFolders(f"{out}/session_hours"))
+          .option("checkpointLocation", f"{out}/checkpoint_session_hours"))
+    return latest_rows(read_batches(spark, f"{out}/session_hours", _schema_of(grouped)), ["session", "hour"])
 
 
 def _event_schema(spark: SparkSession) -> T.StructType:

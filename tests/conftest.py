@@ -17,6 +17,7 @@ def spark():
          .config("spark.ui.showConsoleProgress", "false")
          .config("spark.sql.session.timeZone", "UTC")
          .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
+         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
          .getOrCreate())
     s.sparkContext.setLogLevel("ERROR")
     yield s
