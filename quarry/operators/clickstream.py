@@ -52,21 +52,21 @@ def event_row_key(s_time: Column, parts: Sequence[Column]) -> Column:
     return F.concat(s_time.cast("string"), F.lit("_"), (crc % F.lit(100_000_000)).cast("string"))
 
 
-def dedupe_events(parsed: DataFrame, more: Sequence[str] = ()) -> DataFrame:
+def dedupe_events(parsed: DataFrame, columns: Sequence[str] = EVENT_COLUMNS) -> DataFrame:
     """One row per (s_time, u_ud, u_mid, en) among the six event kinds, nulls equal.
 
     The row with the smallest (source_file, line_no) is kept. The aggregate combines
-    map-side, so repeated landings collapse before the shuffle. ``more`` names columns of
-    ``parsed`` to keep besides the usual ones.
+    map-side, so repeated landings collapse before the shuffle. Only
+    ``columns`` and the four keys are shuffled, so name those that are needed.
     """
     keys = ["s_time", "u_ud", "u_mid", "en"]
-    rest = [c for c in EVENT_COLUMNS if c not in keys and c not in ("row_key", "source_file", "line_no")] + list(more)
+    rest = [c for c in columns if c not in (*keys, "row_key", "source_file", "line_no")]
     kept = (parsed.where(F.col("en").isin(*EVENT_KINDS))
             .groupBy(*keys)
             .agg(F.min(F.struct("source_file", "line_no", *rest)).alias("r")))
     out = kept.select(*keys, "r.*")
     out = out.withColumn("row_key", event_row_key(F.col("s_time"), [F.col("u_ud"), F.col("u_mid"), F.col("en")]))
-    return out.select(*EVENT_COLUMNS, *more)
+    return out.select(*columns)
 
 
 def with_day(events: DataFrame) -> DataFrame:

@@ -19,13 +19,22 @@ def _log(spark: SparkSession, root: str) -> DataFrame:
     return spread(read_table(spark, root, "access_log"))
 
 
-def _events(spark: SparkSession, root: str, *more: str) -> DataFrame:
-    return cs.dedupe_events(al.parse_lines(_log(spark, root)), more)
+EVENT_KEYS = ("s_time", "en", "u_ud", "u_mid")
+
+
+def _events(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Deduplicated events: all columns, or the keys and ``columns``."""
+    return cs.dedupe_events(al.parse_lines(_log(spark, root)), (*EVENT_KEYS, *columns) if columns else cs.EVENT_COLUMNS)
+
+
+def _staged_events(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """``_events`` written once, for jobs that read them several times."""
+    return write_and_read(_events(spark, root, *columns), f"{run_dir(spark, 'events')}/events")
 
 
 def _events_by_day(spark: SparkSession, root: str, folder: str, *columns: str) -> tuple[DataFrame, list[dt.date]]:
     """Write the deduplicated events once, by day, for jobs that load one day at a time."""
-    events = cs.with_day(_events(spark, root)).select("day", *columns)
+    events = cs.with_day(_events(spark, root, "pl")).select("day", *columns)
     table = write_and_read(events.repartition("day", F.pmod(F.hash("s_time"), F.lit(8))), folder, partition_by=["day"])
     return table, sorted(r.day for r in table.select("day").distinct().collect())
 
@@ -65,10 +74,9 @@ def dedupe_events(spark, root):
 def clean_events(spark, root):
     """Whole daily ETL: parse, deduplicate, enrich with browser, OS and place, drop the
     raw agent string, and write the events by day next to a quarantine and counts."""
-    from pyspark import StorageLevel
     out = run_dir(spark, "clean_events")
-    checked = al.with_query(al.with_line_check(_log(spark, root))).persist(StorageLevel.MEMORY_AND_DISK)
-    events = cs.dedupe_events(al.parse_checked(checked)).persist(StorageLevel.MEMORY_AND_DISK)
+    checked = write_and_read(al.with_query(al.with_line_check(_log(spark, root))), f"{out}/staging/lines")
+    events = write_and_read(cs.dedupe_events(al.parse_checked(checked)), f"{out}/staging/events")
     agents = cs.enrich_user_agent(events.select("b_iev").where(F.col("b_iev").isNotNull()).distinct(),
                                   read_table(spark, root, "agent_rules"))
     enriched = (events.join(agents, "b_iev", "left")
@@ -78,10 +86,7 @@ def clean_events(spark, root):
     enriched = enriched.fillna(cs.UNKNOWN, subset=["country", "province", "city"])
     write_and_read(al.rejects_from_checked(checked), f"{out}/quarantine")
     write_and_read(al.counts_from_checked(checked), f"{out}/counts")
-    table = write_and_read(enriched, f"{out}/events", partition_by=["day"])
-    checked.unpersist()
-    events.unpersist()
-    return table
+    return write_and_read(enriched, f"{out}/events", partition_by=["day"])
 
 
 def sessionize(spark, root, gap_ms: int = 360_000):
@@ -91,35 +96,35 @@ def sessionize(spark, root, gap_ms: int = 360_000):
 
 
 def new_users(spark, root):
-    return cs.new_users(_events(spark, root))
+    return cs.new_users(_events(spark, root, "pl"))
 
 
 def total_users(spark, root):
-    return cs.total_users(_events(spark, root))
+    return cs.total_users(_staged_events(spark, root, "pl"))
 
 
 def active_users(spark, root):
-    return cs.active_users(_events(spark, root))
+    return cs.active_users(_events(spark, root, "pl"))
 
 
 def approx_daily_visitors(spark, root):
-    return cs.approx_active_users(_events(spark, root))
+    return cs.approx_active_users(_events(spark, root, "pl"))
 
 
 def hourly_active_users(spark, root):
-    return cs.hourly_active_users(_events(spark, root))
+    return cs.hourly_active_users(_events(spark, root, "pl"))
 
 
 def active_members(spark, root):
-    return cs.active_members(_events(spark, root))
+    return cs.active_members(_events(spark, root, "pl"))
 
 
 def new_members(spark, root):
-    return cs.new_members(_events(spark, root), read_table(spark, root, "known_members"))
+    return cs.new_members(_staged_events(spark, root, "pl"), read_table(spark, root, "known_members"))
 
 
 def total_members(spark, root):
-    return cs.total_members(_events(spark, root), read_table(spark, root, "known_members"))
+    return cs.total_members(_staged_events(spark, root, "pl"), read_table(spark, root, "known_members"))
 
 
 def member_registry_update(spark, root):
@@ -135,51 +140,51 @@ def member_registry_update(spark, root):
 
 
 def session_stats(spark, root):
-    return cs.session_stats(_events(spark, root))
+    return cs.session_stats(_events(spark, root, "pl", "u_sd"))
 
 
 def hourly_sessions(spark, root):
-    return cs.hourly_sessions(_events(spark, root))
+    return cs.hourly_sessions(_events(spark, root, "pl", "u_sd"))
 
 
 def page_views(spark, root):
-    return cs.page_views(_events(spark, root), read_table(spark, root, "agent_rules"))
+    return cs.page_views(_staged_events(spark, root, "pl", "b_iev", "p_url"), read_table(spark, root, "agent_rules"))
 
 
 def location_stats(spark, root):
-    return cs.location_stats(_events(spark, root), read_table(spark, root, "ip_ranges"))
+    return cs.location_stats(_staged_events(spark, root, "pl", "u_sd", "ip"), read_table(spark, root, "ip_ranges"))
 
 
 def classify_referrer(spark, root):
-    ev = _events(spark, root)
+    ev = _events(spark, root, "p_ref")
     return cs.classify_referrer(ev.select("p_ref"), read_table(spark, root, "referrer_rules"))
 
 
 def inbound_stats(spark, root):
-    return cs.inbound_stats(_events(spark, root), read_table(spark, root, "referrer_rules"))
+    return cs.inbound_stats(_staged_events(spark, root, "pl", "u_sd", "p_ref"), read_table(spark, root, "referrer_rules"))
 
 
 def inbound_bounces(spark, root):
-    return cs.inbound_bounces(_events(spark, root), read_table(spark, root, "referrer_rules"))
+    return cs.inbound_bounces(_staged_events(spark, root, "row_key", "pl", "u_sd", "p_ref"), read_table(spark, root, "referrer_rules"))
 
 
 def user_view_depth(spark, root):
-    return cs.view_depth(_events(spark, root), "u_ud")
+    return cs.view_depth(_events(spark, root, "pl", "p_url"), "u_ud")
 
 
 def session_view_depth(spark, root):
-    return cs.view_depth(_events(spark, root), "u_sd")
+    return cs.view_depth(_events(spark, root, "pl", "u_sd", "p_url"), "u_sd")
 
 
 def date_dimension(spark, root):
-    return cs.date_dimension(_events(spark, root))
+    return cs.date_dimension(_events(spark, root, "pl"))
 
 
 def assign_dimension_keys(spark, root, cutoff: str = "2027-01-01"):
     """Browser dimension: number the members seen before ``cutoff``, then extend it with
     the members of all days, writing each version of the dimension table."""
     out = run_dir(spark, "browser_dimension")
-    pv = cs.page_views(_events(spark, root), read_table(spark, root, "agent_rules"))
+    pv = cs.page_views(_staged_events(spark, root, "pl", "b_iev", "p_url"), read_table(spark, root, "agent_rules"))
     members = pv.select("browser", "browser_version", "day")
     prior = cs.assign_dimension_keys(members.where(F.col("day") < F.lit(cutoff).cast("date")), None,
                                      ["browser", "browser_version"])
@@ -205,7 +210,7 @@ def _report(spark, name, keys, measure_frames, measures):
 
 def user_report(spark, root):
     """Platform report filled by one partial upsert per measure job."""
-    ev = _events(spark, root)
+    ev = _staged_events(spark, root, "pl", "u_sd")
     known = read_table(spark, root, "known_members")
     keys = ["day", "platform"]
     frames = [
@@ -221,7 +226,7 @@ def user_report(spark, root):
 
 
 def browser_report(spark, root):
-    ev = cs.with_browser(_events(spark, root), read_table(spark, root, "agent_rules"))
+    ev = cs.with_browser(_staged_events(spark, root, "pl", "u_sd", "b_iev", "p_url"), read_table(spark, root, "agent_rules"))
     known = read_table(spark, root, "known_members")
     keys = ["day", "platform", "browser", "browser_version"]
     frames = [
@@ -254,7 +259,7 @@ def daily_event_load(spark, root, day: str | None = None, log_folder: str = "/lo
 
 
 def page_pv_uv(spark, root):
-    rows = cs.with_day(_events(spark, root)).where((F.col("en") == "e_pv") & ~is_blank(F.col("p_url")))
+    rows = cs.with_day(_events(spark, root, "p_url")).where((F.col("en") == "e_pv") & ~is_blank(F.col("p_url")))
     uv = F.count_distinct(F.when(~is_blank(F.col("u_ud")), F.col("u_ud")))
     return rows.groupBy("day", "p_url").agg(F.count(F.lit(1)).alias("pv"), uv.alias("uv"))
 
@@ -276,12 +281,12 @@ def index_log_lines(spark, root):
 
 def custom_event_report(spark, root):
     """Custom tracker events per day, platform, category and action."""
-    return cs.custom_event_report(_events(spark, root, "ca", "ac", "du"))
+    return cs.custom_event_report(_events(spark, root, "pl", "ca", "ac", "du"))
 
 
 def order_report(spark, root):
     """Orders placed, paid and refunded per day, currency and payment type."""
-    return cs.order_report(_events(spark, root, "cut", "pt"))
+    return cs.order_report(_events(spark, root, "source_file", "line_no", "oid", "cua", "cut", "pt"))
 
 
 def load_visitor_day(events: DataFrame, table: str, day: dt.date) -> None:

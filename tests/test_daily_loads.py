@@ -141,3 +141,9 @@ def test_session_hours_equal_batch_after_a_stop(spark, data_dir, scratch):
             want[r.u_sd.strip(), r.s_time // 3_600_000][r.en == "e_crt"].append((r.s_time, value))
     got = {(r.session, r.at // 3600): (r.pages, r.orders) for r in streamed.withColumn("at", F.unix_seconds("hour")).collect()}
     assert got == {k: tuple([v for _, v in sorted(side)] for side in both) for k, both in want.items()}
+
+
+def test_daily_visitors_shuffle_no_titles_or_urls(spark, data_dir):
+    plan = jobs.active_users(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
+    aggregates = [line for line in plan.splitlines() if "Aggregate" in line and "min(" in line]
+    assert aggregates and not any(c in line for line in aggregates for c in ("p_url", "tt", "b_iev"))
