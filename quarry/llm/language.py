@@ -128,7 +128,7 @@ def identify_language(docs: DataFrame, model: Languages) -> DataFrame:
         seen = Seen(own)
         def guess(text: str | None) -> tuple[str, float]:
             words = WORDS((text or "").lower())
-            if not words or not own.names:
+            if not own.names or not any(c.isalpha() for w in words for c in w):  # digits like ½ are words too
                 return "und", 0.0
             if len(seen) > MEMO_WORDS:
                 seen.clear()
