@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.errors import IllegalArgumentException
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import day_of_ms, hour_of_ms, sunday_week_number, sunday_week_start
@@ -218,7 +219,7 @@ def classify_referrer(refs: DataFrame, rules: DataFrame, own_hosts: Sequence[str
     for r in rows:
         url = r["url"]
         hit = (target == F.lit(url)) | target.startswith(F.lit(url))
-        if _valid_regex(url):
+        if _valid_regex(refs.sparkSession, url):
             hit = hit | target.rlike("^(?:" + url + ")$")
         sid = F.when(hit, F.lit(int(r["id"]))) if sid is None else sid.when(hit, F.lit(int(r["id"])))
     sid = F.lit(2) if sid is None else sid.otherwise(F.lit(2))
@@ -228,12 +229,12 @@ def classify_referrer(refs: DataFrame, rules: DataFrame, own_hosts: Sequence[str
             .withColumn("source_id", F.when(bad, F.lit(0)).otherwise(sid).cast("bigint")))
 
 
-def _valid_regex(pattern: str) -> bool:
-    import re
+def _valid_regex(spark: SparkSession, pattern: str) -> bool:
+    """Whether Spark's ``rlike`` can read the pattern; Python's dialect differs (``\\p{L}``)."""
     try:
-        re.compile(pattern)
+        spark._jvm.java.util.regex.Pattern.compile(pattern)
         return True
-    except re.error:
+    except IllegalArgumentException:
         return False
 
 
@@ -398,7 +399,11 @@ def _with_platform_levels(rows: DataFrame) -> DataFrame:
 
 
 def inbound_bounces(events: DataFrame, rules: DataFrame) -> DataFrame:
-    """Bounces per external source: an external hit not followed by an internal one."""
+    """Bounces per external source: an external hit not followed by an internal one.
+
+    Source 1 counts the sessions that end with an external hit; each day and platform with
+    page views has it, with 0 if there is none.
+    """
     rows = (with_day(with_source(events, rules))
             .where((F.col("en") == "e_pv") & ~is_blank(F.col("pl")) & ~is_blank(F.col("u_sd"))
                    & ~is_blank(F.col("p_ref"))))
@@ -414,8 +419,6 @@ def inbound_bounces(events: DataFrame, rules: DataFrame) -> DataFrame:
     ended = (marked.groupBy("day", "platform")
              .agg(F.count_if(F.col("last") & (F.col("source_id") >= 2)).alias("bounces"))
              .select("day", "platform", F.lit(1).cast("bigint").alias("source_id"), "bounces"))
-    seen_ext = marked.where(F.col("source_id") >= 2).select("day", "platform").distinct()
-    ended = ended.join(seen_ext, ["day", "platform"], "left_semi")
     return per_source.select("day", "platform", "source_id", "bounces").unionByName(ended)
 
 

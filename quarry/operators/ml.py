@@ -99,58 +99,52 @@ def assign_centroids(df: DataFrame, key: str, col: str, centres: Sequence) -> Da
 
 
 def knn_classify(train: DataFrame, queries: DataFrame, key: str, col: str, label: str, k: int = 5,
-                 chunk_rows: int = 20_000) -> DataFrame:
+                 group_rows: int = 16_384, chunk_rows: int = 4_096) -> DataFrame:
     """Exact k-nearest-neighbour vote.
 
-    Query vectors are broadcast in chunks of at most ``chunk_rows``; each training
-    partition keeps only its ``k`` best candidates per query (NumPy inside
-    ``mapInPandas``), so only queries x partitions x k rows are shuffled, never all pairs.
-    Majority label wins; ties go to the smaller summed distance, then smaller label.
+    Training rows are hashed into groups and queries into chunks; each task compares one
+    group with one chunk and keeps the ``k`` nearest rows of each query, so vectors never
+    pass through the driver and all pairs are never shuffled. Majority label wins; ties go to
+    the smaller summed distance, then smaller label. Queries without a vector get a null.
     """
     import numpy as np
     import pandas as pd
 
-    spark = train.sparkSession
-    train = train.where(F.col(col).isNotNull())
-    q_all = queries.where(F.col(col).isNotNull()).select(key, col).orderBy(key)
-    total = q_all.count()
-    results = []
-    for start in range(0, max(total, 1), chunk_rows):
-        chunk = q_all.offset(start).limit(chunk_rows).collect() if total else []
-        if not chunk:
-            break
-        qids = np.array([r[key] for r in chunk], dtype=np.int64)
-        qmat = np.array([np.asarray(r[col], dtype=np.float64) for r in chunk])
-        bq = spark.sparkContext.broadcast((qids, qmat))
-
-        def best_k(batches, bq=bq):
-            ids, qm = bq.value
-            for pdf in batches:
-                if pdf.empty:
-                    continue
-                tm = np.array([np.asarray(v, dtype=np.float64) for v in pdf[col]])
-                tid = pdf[key].to_numpy()
-                tlab = pdf[label].to_numpy()
-                d2 = (qm ** 2).sum(1)[:, None] + (tm ** 2).sum(1)[None, :] - 2 * qm @ tm.T
-                d2 = np.maximum(d2, 0)
-                kk = min(k, tm.shape[0])
-                order = np.lexsort((np.broadcast_to(tid, d2.shape), d2), axis=1)[:, :kk]
-                rows = {"qid": np.repeat(ids, kk), "tid": tid[order].ravel(),
-                        "label": tlab[order].ravel(), "d": np.sqrt(np.take_along_axis(d2, order, 1)).ravel()}
-                yield pd.DataFrame(rows)
-
-        cand = train.select(key, col, label).mapInPandas(best_k, "qid long, tid long, label int, d double")
-        w = Window.partitionBy("qid").orderBy("d", "tid")
-        top = cand.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
-        votes = top.groupBy("qid", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("sd"))
-        wv = Window.partitionBy("qid").orderBy(F.col("n").desc(), F.col("sd"), F.col("label"))
-        results.append(votes.withColumn("r", F.row_number().over(wv)).where("r = 1")
-                       .select(F.col("qid").alias(key), F.col("label").alias("prediction")))
-    if not results:
-        return queries.select(key, label, F.lit(None).cast("int").alias("prediction"))
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
+    rows = train.where(F.col(col).isNotNull()).select(F.col(key).alias("tid"), F.col(col).alias("v"), F.col(label).alias("label"))
+    asked = queries.where(F.col(col).isNotNull()).select(F.col(key).alias("qid"), F.col(col).alias("v")).distinct()
+    groups, chunks = -(-rows.count() // group_rows) or 1, -(-asked.count() // chunk_rows) or 1
+
+    def part(name: str, n: int):
+        return F.pmod(F.xxhash64(name), F.lit(n)).cast("int")
+
+    def each(n: int):
+        return F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
+
+    def nearest(t: pd.DataFrame, q: pd.DataFrame) -> pd.DataFrame:
+        found = [pd.DataFrame({"qid": [], "tid": [], "label": [], "d": []})]
+        if len(t) and len(q):
+            tm, qm = (np.array([np.asarray(v, dtype=np.float64) for v in x["v"]]) for x in (t, q))
+            sizes = (tm ** 2).sum(1)
+            for i in range(0, len(qm), 256):  # bounds the matrix of distances
+                some = qm[i:i + 256]
+                d2 = (some ** 2).sum(1)[:, None] + sizes - 2 * some @ tm.T
+                last = np.partition(d2, min(k, len(tm)) - 1, axis=1)[:, min(k, len(tm)) - 1]
+                at, to = np.nonzero(d2 <= (last + 1e-9 * (1 + np.abs(last)))[:, None])
+                near = pd.DataFrame({"qid": q["qid"].to_numpy()[i + at], "tid": t["tid"].to_numpy()[to],
+                                     "label": t["label"].to_numpy()[to], "d": np.sqrt(((some[at] - tm[to]) ** 2).sum(1))})
+                found.append(near.sort_values(["qid", "d", "tid"]).groupby("qid").head(k))
+        return pd.concat(found[1:] or found)
+
+    left = rows.select("*", part("tid", groups).alias("g"), each(chunks).alias("c"))
+    right = asked.select("*", part("qid", chunks).alias("c"), each(groups).alias("g"))
+    cand = left.groupBy("g", "c").cogroup(right.groupBy("g", "c")).applyInPandas(
+        nearest, "qid long, tid long, label int, d double")
+    w = Window.partitionBy("qid").orderBy("d", "tid")
+    top = cand.withColumn("r", F.row_number().over(w)).where(F.col("r") <= k)
+    votes = top.groupBy("qid", "label").agg(F.count(F.lit(1)).alias("n"), F.sum("d").alias("sd"))
+    wv = Window.partitionBy("qid").orderBy(F.col("n").desc(), F.col("sd"), F.col("label"))
+    out = votes.withColumn("r", F.row_number().over(wv)).where("r = 1").select(
+        F.col("qid").alias(key), F.col("label").alias("prediction"))
     return queries.select(key, label).join(out, key, "left")
 
 

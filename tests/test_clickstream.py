@@ -80,6 +80,8 @@ def test_inbound_bounces_example(spark):
                    dict(u_sd="s3", s_time=DAY0 + 1, p_ref="http://b.example/2")])
     got = as_dict(cs.inbound_bounces(e, rules).where("platform = 'all'"), ["source_id"], "bounces")
     assert got == {(3,): 2, (4,): 1, (1,): 2}
+    inside = cs.inbound_bounces(ev(spark, [dict(u_sd="s1", s_time=DAY0, p_ref=own)]), rules).where("platform = 'all'")
+    assert as_dict(inside, ["source_id"], "bounces") == {(1,): 0}
 
 
 def test_view_depth_all_sums_platforms(spark):
@@ -166,13 +168,14 @@ def test_user_agent_lowest_rule_wins(spark):
 
 def test_classify_referrer(spark):
     rules = spark.createDataFrame([(1, "all"), (2, "other"), (3, "http://www.seek.example"), (4, r"http://(www\.)?seek\.example"),
-                                   (5, "http://t.chirp")], "id bigint, url string")
+                                   (5, "http://t.chirp"), (6, r"http://\p{L}+\.letters"), (7, "http://[")], "id bigint, url string")
     refs = spark.createDataFrame([(r,) for r in ["http://seek.example/x", "www.seek.example/?q", "t.chirp.example/a",
-                                                 "http://shop.lumenmart.example/p", "http://bad host/", "http://other.example"]],
+                                                 "http://shop.lumenmart.example/p", "http://bad host/", "http://other.example", "http://abc.letters/"]],
                                  "p_ref string")
     got = {r["p_ref"]: r["source_id"] for r in cs.classify_referrer(refs, rules).collect()}
     assert got == {"http://seek.example/x": 4, "www.seek.example/?q": 3, "t.chirp.example/a": 5,
-                   "http://shop.lumenmart.example/p": 0, "http://bad host/": 0, "http://other.example": 2}
+                   "http://shop.lumenmart.example/p": 0, "http://bad host/": 0, "http://other.example": 2,
+                   "http://abc.letters/": 6}
 
 
 def test_date_dimension_week_rules(spark):

@@ -85,7 +85,7 @@ def test_knn_matches_brute_force(spark):
     df = spark.createDataFrame([(i, vecs[i].tolist(), int(labels[i])) for i in range(120)], "vec_id bigint, embedding array<double>, label int")
     q = df.where(F.col("vec_id") % 10 == 0)
     t = df.where(F.col("vec_id") % 10 != 0)
-    got = {r["vec_id"]: r["prediction"] for r in ml.knn_classify(t, q, "vec_id", "embedding", "label", k=5, chunk_rows=5).collect()}
+    got = {r["vec_id"]: r["prediction"] for r in ml.knn_classify(t, q, "vec_id", "embedding", "label", k=5, group_rows=30, chunk_rows=5).collect()}
     train = [i for i in range(120) if i % 10]
     for qi in range(0, 120, 10):
         d = sorted((float(np.linalg.norm(vecs[qi] - vecs[j])), j) for j in train)[:5]
