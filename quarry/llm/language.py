@@ -86,13 +86,12 @@ def _word_counts(train: DataFrame) -> DataFrame:
 def fit_languages(train: DataFrame, floor: float = 2e-5) -> Languages:
     """Learn from all rows of ``train`` (text, lang); rows where either is null are left out."""
     words = cut_lineage(_word_counts(train))
-    edged = F.concat(F.lit("^"), "entry", F.lit("$"))
-    grams = [F.transform(F.sequence(F.lit(1), F.length(edged) - (n - 1)), lambda i, n=n: F.substring(edged, i, F.lit(n)))
-             for n in range(1, LONGEST)]
-    grams.append(F.when(F.length(edged) >= LONGEST, F.transform(
-        F.sequence(F.lit(1), F.greatest(F.length(edged) - (LONGEST - 1), F.lit(1))),
-        lambda i: F.substring(edged, i, F.lit(LONGEST)))).otherwise(F.array().cast("array<string>")))
-    pieces = words.select("lang", "n", F.explode(F.concat(*grams)).alias("entry")).groupBy("lang", "entry").agg(
+    edged = words.select("lang", "n", F.concat(F.lit("^"), "entry", F.lit("$")).alias("word"))
+    # The n-grams at a position are the beginnings of the longest one there.
+    starts = F.transform(F.sequence(F.lit(1), F.length("word")), lambda i: F.substring("word", i, F.lit(LONGEST)))
+    longest = edged.select("lang", "n", F.explode(starts).alias("piece")).groupBy("lang", "piece").agg(F.sum("n").alias("n"))
+    shorter = F.transform(F.sequence(F.lit(1), F.length("piece")), lambda n: F.substring("piece", F.lit(1), n))
+    pieces = longest.select("lang", "n", F.explode(shorter).alias("entry")).groupBy("lang", "entry").agg(
         F.sum("n").alias("n")).withColumn("size", F.length("entry"))
     both = cut_lineage(words.select("lang", "entry", "n", F.lit(0).alias("size")).union(pieces.select("lang", "entry", "n", "size")))
     totals = both.groupBy("lang", "size").agg(F.sum("n").alias("total"))

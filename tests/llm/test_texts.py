@@ -1,6 +1,7 @@
 import hashlib
 import os
 import zlib
+from collections import Counter
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -131,6 +132,24 @@ def test_leaks_also_when_rephrased(spark):
     assert decontaminate.find_leaks(docs, benchmark.where("item_id > 8")).count() == 0
 
 
+def test_language_model_counts_words_and_their_pieces(spark):
+    rows = [("der Hund der", "de"), ("a dog", "en")]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    words = {lang: Counter(text.lower().split()) for text, lang in rows}
+    pieces = {lang: Counter() for lang in words}
+    for lang, own in words.items():
+        for w, times in own.items():
+            for n in range(1, 5):
+                for i in range(len(w) + 3 - n):
+                    pieces[lang][f"^{w}$"[i:i + n]] += times
+    assert set(model.words) == set(words["de"]) | set(words["en"])
+    assert set(model.grams) == set(pieces["de"]) | set(pieces["en"])
+    for g, at in model.grams.items():
+        for k, lang in enumerate(model.names):
+            total = sum(c for x, c in pieces[lang].items() if len(x) == len(g))
+            assert np.isclose(model.table[at][k], np.log((pieces[lang][g] + 0.5) / (total + 1)), atol=1e-4)
+
+
 def test_held_out_quality_and_language(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     docs = read_table(spark, root, "documents")
