@@ -1,7 +1,7 @@
 """Finding benchmark passages in a corpus, rephrased ones included, by latent semantics.
 
-Documents become sequences of benchmark terms, weighted by how rare each term is in the
-corpus. A randomised singular value decomposition over all passages of all documents gives a
+Documents become sequences of benchmark terms, weighted by how few different surroundings
+each term has in the corpus. A randomised singular value decomposition over all passages of all documents gives a
 latent space; benchmark passages that it does not represent well are added to its basis, so
 no similarity to one of them is ever underrated. Passages with a high cosine are compared
 word by word: longest common subsequence, and the terms that make up the answer.
@@ -100,23 +100,26 @@ def _projected(flat: np.ndarray, weighted: np.ndarray, idf: np.ndarray, among: n
     return sums[:-2] + sums[1:-1] + sums[2:], term, step
 
 
-def _document_counts(terms: DataFrame, size: int) -> tuple[int, np.ndarray]:
-    """Number of documents, and in how many of them each term occurs."""
+def _surroundings(terms: DataFrame, size: int) -> np.ndarray:
+    """Between how many different pairs of words each term occurs.
+
+    Copies of a text add no new pairs, so they never make its terms look common.
+    """
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size + 1, np.int64)
         for b in batches:
-            counts[size] += b.num_rows
             lists = b.column(1)
-            owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            flat = lists.flatten().to_numpy()
-            pairs = np.unique(owner[flat >= 0] * size + flat[flat >= 0])
-            counts[:size] += np.bincount(pairs % size, minlength=size)
-        at = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["term", "n"])
-    out = np.zeros(size + 1, np.int64)
-    for r in terms.mapInArrow(each, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).collect():
+            ends = lists.offsets.to_numpy()
+            ends = np.unique(ends - ends[0])
+            flat = np.append(lists.flatten().to_numpy(), -1).astype(np.int64)
+            before, after = np.roll(flat, 1), np.roll(flat, -1)
+            before[ends] = after[ends - 1] = -1
+            at = np.flatnonzero(flat >= 0)
+            pairs = (before[at] + 1) * (size + 1) + after[at] + 1
+            yield pa.RecordBatch.from_arrays([pa.array(flat[at]), pa.array(pairs)], ["term", "pair"])
+    out = np.zeros(size, np.int64)
+    for r in terms.mapInArrow(each, "term long, pair long").distinct().groupBy("term").agg(F.count("*").alias("n")).collect():
         out[r.term] = r.n  # bounded by the vocabulary of the benchmark slice
-    return int(out[size]), out[:size]
+    return out
 
 
 def _latent_basis(terms: DataFrame, idf: np.ndarray, rank: int, seed: int = 3) -> np.ndarray:
@@ -173,10 +176,9 @@ def _leaks_of(docs: DataFrame, items: list, cosine: float, overlap: float) -> Da
     passages, vocabulary = _passages(items)
     spark = docs.sparkSession
     terms = write_and_read(_as_terms(docs, vocabulary), run_dir(spark, "terms"))
-    n, found = _document_counts(terms, max(1, len(vocabulary)))
-    # Terms of every other document say nothing; the passages themselves count as one document.
-    idf = np.maximum(0, np.log((n + 1) / (found + 1)) - np.log(4)).astype(np.float32)
-    idf[found * 4 <= n] = np.maximum(idf[found * 4 <= n], 0.05)
+    found = _surroundings(terms, len(vocabulary))
+    # The most common term says least, but passages of common terms only are compared too.
+    idf = np.maximum(0.05, np.log((found.max() + 1) / (found + 1))).astype(np.float32)
     numbers = [np.array([vocabulary[w] for w in words], np.int64) for _, words, _ in passages]
     vectors = np.zeros((len(passages), len(idf)), np.float32)
     for row, own in zip(vectors, numbers, strict=True):

@@ -132,6 +132,17 @@ def test_leaks_also_when_rephrased(spark):
     assert decontaminate.find_leaks(docs, benchmark.where("item_id > 8")).count() == 0
 
 
+def test_leaks_in_a_third_of_all_documents(spark):
+    rng = np.random.default_rng(6)
+    words = ["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(3000)]
+    item = " ".join(rng.choice(words, 30))
+    texts = [" ".join(rng.choice(words, 100)) for _ in range(90)]
+    texts = [f"{t} {item} {t[::-1]}" if i % 3 == 0 else t for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, item), (2, " ".join(rng.choice(words, 30)))], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(i, 1) for i in range(0, 90, 3)}
+
+
 def test_language_model_counts_words_and_their_pieces(spark):
     rows = [("der Hund der", "de"), ("a dog", "en")]
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
