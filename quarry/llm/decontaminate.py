@@ -206,6 +206,7 @@ def _leaks_of(docs: DataFrame, items: list, cosine: float, overlap: float) -> Da
             for ids, first, flat in _groups(b):
                 count = np.append(telling[flat].reshape(-1, STEP).sum(1), (0, 0))
                 possible = count[:-2] + count[1:-1] + count[2:] >= fewest
+                possible[first - 1] = possible[first - 2] = False  # passages begin in a document, not in the gap after it
                 steps = possible.copy()
                 steps[1:] |= possible[:-1]
                 steps[2:] |= possible[:-2]

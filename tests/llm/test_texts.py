@@ -143,6 +143,17 @@ def test_leaks_in_a_third_of_all_documents(spark):
     assert {(r.doc_id, r.item_id) for r in decontaminate.find_leaks(docs, benchmark).collect()} == {(i, 1) for i in range(0, 90, 3)}
 
 
+def test_leak_at_the_start_leaves_the_document_before_it_clean(spark):
+    rng = np.random.default_rng(7)
+    words = ["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(3000)]
+    item = " ".join(rng.choice(words, 30))
+    texts = [" ".join(rng.choice(words, 100)) for _ in range(6)]
+    texts[0], texts[3] = f"{item} {texts[0]}", f"{item} {texts[3]}"
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
+    assert {r.doc_id for r in decontaminate.find_leaks(docs, benchmark).collect()} == {0, 3}
+
+
 def test_language_model_counts_words_and_their_pieces(spark):
     rows = [("der Hund der", "de"), ("a dog", "en")]
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
