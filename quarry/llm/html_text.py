@@ -18,7 +18,9 @@ from pyspark.sql import functions as F
 from quarry.llm.rows import packed, unpacked
 
 MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
-HIDDEN_ATTRIBUTE = re.compile(r"(?:^|\s)hidden(?:[\s=/]|$)|style\s*=\s*[\"'][^\"']*(?:display\s*:\s*none|visibility\s*:\s*hidden)", re.I)
+ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|\S*))?")
+MAYBE_HIDDEN = re.compile(r"hidden|display", re.I)
+HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 RAW = {"script", "style", "textarea", "title", "noembed", "noframes", "iframe", "xmp"}
 HIDDEN = {"head", "script", "style", "template", "noembed", "noframes", "iframe", "datalist", "object", "svg", "math",
           "audio", "video", "canvas", "title"}
@@ -94,6 +96,16 @@ def table_lines(rows: list[Row]) -> str:
     return "\n".join(x for x in out if x)
 
 
+def hides(attributes: str) -> bool:
+    """Whether an element with these attributes is hidden, by ``hidden`` or by its style."""
+    if not MAYBE_HIDDEN.search(attributes):
+        return False
+    values: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), unescape(value.strip("\"'")))
+    return "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
+
+
 class Page:
     """Open elements, each with what it has gathered so far."""
 
@@ -108,7 +120,7 @@ class Page:
             self.close({"p"}, WALLS)
         if tag in IMPLIED:
             self.close(*IMPLIED[tag])
-        hidden = self.open[-1][1] or tag in HIDDEN or bool(attributes and HIDDEN_ATTRIBUTE.search(attributes))
+        hidden = self.open[-1][1] or tag in HIDDEN or hides(attributes)
         if tag in VOID:
             if tag in ("br", "hr") and not hidden:
                 self.open[-1][2].append(2 if tag == "hr" else 1)

@@ -118,6 +118,16 @@ def test_page_layout():
     assert html_text.page_text(None) == ("", "")
 
 
+def test_only_the_hidden_attribute_and_style_hide():
+    shown = ['class="nav hidden md:flex"', 'title="The hidden cost of sugar"', "data-x='a hidden b'", "href=/a/hidden",
+             'title="style=\'display:none\'"', 'style="color:red"', 'data-style="display:none"']
+    gone = ["hidden", "class=a HIDDEN", 'hidden=""', 'class="a"hidden', 'style="color:red; Display : none"', "style=visibility:hidden"]
+    for attributes in shown:
+        assert html_text.page_text(f"<p {attributes}>text</p>")[1] == "text", attributes
+    for attributes in gone:
+        assert html_text.page_text(f"<p {attributes}>text</p>")[1] == "", attributes
+
+
 def test_leaks_also_when_rephrased(spark):
     rng = np.random.default_rng(5)
     words = ["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(3000)]
