@@ -29,6 +29,8 @@ PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table"
 BLOCKS = PARAGRAPHS | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "form",
                        "fieldset", "address", "li", "dt", "dd", "tr", "figcaption", "details", "summary", "caption", "center",
                        "option", "select"}
+IN_HEAD = {"head", "html", "base", "basefont", "bgsound", "link", "meta", "title", "noscript", "noframes", "style", "script",
+           "template"}  # any other start tag ends an open head
 # An opening tag closes these open elements, up to the nearest of the second set.
 IMPLIED = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -115,7 +117,15 @@ class Page:
         self.count: dict[str, int] = {}
         self.title = ""
 
+    def text(self, text: str) -> None:
+        if self.open[-1][0] == "head" and text.strip(" \t\n\r\f"):
+            self.pop()
+        if not self.open[-1][1]:
+            self.open[-1][2].append(unescape(text))
+
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1][0] == "head" and tag not in IN_HEAD:
+            self.pop()
         if tag in BLOCKS and tag not in ("li", "option") and self.count.get("p"):
             self.close({"p"}, WALLS)
         if tag in IMPLIED:
@@ -177,8 +187,8 @@ def page_text(html: str | None) -> tuple[str, str]:
     page, at, html = Page(), 0, html or ""
     lower = None
     while m := MARKUP.search(html, at):
-        if m.start() > at and not page.open[-1][1]:
-            page.open[-1][2].append(unescape(html[at:m.start()]))
+        if m.start() > at:
+            page.text(html[at:m.start()])
         at = m.end()
         if not m[2]:
             continue
@@ -198,8 +208,7 @@ def page_text(html: str | None) -> tuple[str, str]:
             elif not page.open[-1][1]:
                 page.open[-1][2].append(unescape(html[at:end]))
             at = end
-    if not page.open[-1][1]:
-        page.open[-1][2].append(unescape(html[at:]))
+    page.text(html[at:])
     while len(page.open) > 1:
         page.pop()
     return page.title, lines_of(page.open[0][2])

@@ -128,6 +128,11 @@ def test_only_the_hidden_attribute_and_style_hide():
         assert html_text.page_text(f"<p {attributes}>text</p>")[1] == "", attributes
 
 
+def test_head_ends_without_its_tags():
+    for rest in ("<p>Hello", "Hello", "<img src=a>Hello", "<meta charset=utf-8>\n<div>Hello</div>", "</head>Hello", "<body>Hello"):
+        assert html_text.page_text(f"<html><head>\n<title>T</title>\n<style>p {{}}</style>{rest}") == ("T", "Hello"), rest
+
+
 def test_leaks_also_when_rephrased(spark):
     rng = np.random.default_rng(5)
     words = ["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(3000)]
