@@ -22,8 +22,10 @@ ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|\S*))?")
 MAYBE_HIDDEN = re.compile(r"hidden|display", re.I)
 HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 RAW = {"script", "style", "textarea", "title", "noembed", "noframes", "iframe", "xmp"}
-HIDDEN = {"head", "script", "style", "template", "noembed", "noframes", "iframe", "datalist", "object", "svg", "math",
+HIDDEN = {"head", "script", "style", "template", "noembed", "noframes", "iframe", "datalist", "object",
           "audio", "video", "canvas", "title"}
+# Parts of drawings and formulas that browsers don't show.
+UNDRAWN = {"annotation", "annotation-xml", "defs", "desc", "metadata", "symbol", "clippath", "mask", "marker", "pattern"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "pre", "blockquote", "figure", "hr"}
 BLOCKS = PARAGRAPHS | {"html", "body", "div", "article", "section", "nav", "header", "footer", "main", "aside", "form",
@@ -117,7 +119,13 @@ class Page:
         self.count: dict[str, int] = {}
         self.title = ""
 
+    def drawn(self) -> bool:
+        """Whether the innermost open element is part of a drawing or formula."""
+        return bool((self.count.get("svg") or self.count.get("math")) and not self.count.get("foreignobject"))
+
     def text(self, text: str) -> None:
+        if self.count.get("svg") and not (self.count.get("text") or self.count.get("foreignobject")):
+            return
         if self.open[-1][0] == "head" and text.strip(" \t\n\r\f"):
             self.pop()
         if not self.open[-1][1]:
@@ -130,7 +138,10 @@ class Page:
             self.close({"p"}, WALLS)
         if tag in IMPLIED:
             self.close(*IMPLIED[tag])
-        hidden = self.open[-1][1] or tag in HIDDEN or hides(attributes)
+        drawn = tag in ("svg", "math") or self.drawn()
+        if drawn and attributes.endswith("/"):
+            return
+        hidden = self.open[-1][1] or tag in HIDDEN or drawn and tag in UNDRAWN or hides(attributes)
         if tag in VOID:
             if tag in ("br", "hr") and not hidden:
                 self.open[-1][2].append(2 if tag == "hr" else 1)
@@ -175,6 +186,8 @@ class Page:
                 up += [1, Block(mark + re.sub(r"\n(?!\n)", "\n" + " " * len(mark), text)), 1]
         elif tag == "pre":
             up += [2, Block("".join(p if isinstance(p, str) else "\n" * bool(p) for p in parts).strip("\n")), 2]
+        elif tag in ("text", "mtd") and self.drawn():
+            up += [" ", *parts, " "]
         elif tag in BLOCKS:
             gap = 2 if tag in PARAGRAPHS and not self.count.get("li") else 1
             up += [gap, *parts, gap]
@@ -197,13 +210,13 @@ def page_text(html: str | None) -> tuple[str, str]:
             page.close({tag}, WALLS - {tag} if tag not in ("table", "tr", "tbody", "thead", "tfoot") else {"table"} - {tag})
             continue
         page.start(tag, m[3])
-        if tag in RAW:
+        if tag in RAW and page.open[-1][0] == tag:
             lower = lower if lower is not None else html.lower()
             end = lower.find(f"</{tag}", at) if len(lower) == len(html) else -1
             if end < 0:
                 found = re.compile(f"</{tag}", re.I).search(html, at)
                 end = found.start() if found else len(html)
-            if tag == "title" and not page.title:
+            if tag == "title" and not page.title and not page.drawn():
                 page.title = " ".join(unescape(html[at:end]).split())
             elif not page.open[-1][1]:
                 page.open[-1][2].append(unescape(html[at:end]))

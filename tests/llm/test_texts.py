@@ -133,6 +133,13 @@ def test_head_ends_without_its_tags():
         assert html_text.page_text(f"<html><head>\n<title>T</title>\n<style>p {{}}</style>{rest}") == ("T", "Hello"), rest
 
 
+def test_formulas_and_labels_of_drawings_are_text():
+    html = ("<p>Let <math><semantics><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2 in TeX</annotation></semantics></math>."
+            "<svg><title>no</title><defs/><defs><text>no</text></defs><desc>no</desc>no<path d='M0'/><text>North</text><text>So<tspan>uth</tspan></text></svg>"
+            "<p>end<title>Page</title>")
+    assert html_text.page_text(html) == ("Page", "Let x=2. North South\n\nend")
+
+
 def test_leaks_also_when_rephrased(spark):
     rng = np.random.default_rng(5)
     words = ["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(3000)]
