@@ -164,6 +164,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 4, max_bits: int = 4,
 
 
 def keep_one_of_each_group(docs: DataFrame, shingle: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group of near duplicates."""
-    groups = near_duplicates(docs, shingle, max_bits).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(groups, "doc_id", "left_semi")
+    """The rows of ``docs`` whose ``doc_id`` is the smallest of its group of near duplicates.
+
+    Of rows that share a ``doc_id`` one is taken and the others are left out before groups are
+    formed. Rows without a ``doc_id`` are all kept.
+    """
+    named = docs.where("doc_id is not null")
+    repeated = cut_lineage(named.groupBy("doc_id").agg(F.count("*").alias("n")).where("n > 1").select("doc_id"))
+    if not repeated.isEmpty():
+        taken = cut_lineage(named.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+        named = named.join(repeated, "doc_id", "left_anti").unionByName(taken)
+    groups = near_duplicates(named, shingle, max_bits).where("doc_id = component_id").select("doc_id")
+    return named.join(groups, "doc_id", "left_semi").unionByName(docs.where("doc_id is null"))

@@ -66,6 +66,16 @@ def test_simhash_groups_match_brute_force(spark):
         assert [got[i] for i in range(len(texts))] == root
 
 
+def test_one_of_each_group_with_null_and_repeated_ids(spark):
+    words = np.random.default_rng(8).choice([f"w{i}" for i in range(500)], (4, 80))
+    a, b, c, d = (" ".join(w) for w in words)
+    rows = [(a, 1), (a, 2), (b, 3), (b, 3), (c, 4), (d, 4), (a, None), (a, None), (None, None)]
+    docs = spark.createDataFrame(rows, "text string, doc_id long")
+    got = simhash.keep_one_of_each_group(docs).select("doc_id", "text").collect()
+    assert Counter(r.doc_id for r in got) == {1: 1, 3: 1, 4: 1, None: 3}
+    assert Counter(r.text for r in got if r.doc_id is None) == {a: 2, None: 1}
+
+
 def test_byte_pairs_match_tiktoken(spark, odd_docs):
     import tiktoken
 
