@@ -38,8 +38,9 @@ def _passages(items: list) -> tuple[list[tuple[int, list[str], list[str]]], dict
         words = WORDS((r.text or "").lower())
         answer = WORDS((r.answer or "").lower())
         for i in range(0, len(words), LONGEST):
-            if i == 0 or len(words) - i >= STEP:
-                out.append((r.item_id, words[i:i + LONGEST], answer))
+            if i:  # a short end takes in words before it
+                i = min(i, len(words) - STEP)
+            out.append((r.item_id, words[i:i + LONGEST], answer))
     terms = sorted({w for _, words, answer in out for w in (*words, *answer)})
     return out, {w: i for i, w in enumerate(terms)}
 

@@ -186,6 +186,17 @@ def test_leak_at_the_start_leaves_the_document_before_it_clean(spark):
     assert {r.doc_id for r in decontaminate.find_leaks(docs, benchmark).collect()} == {0, 3}
 
 
+def test_leak_of_a_long_item_s_end(spark):
+    rng = np.random.default_rng(9)
+    words = ["".join(rng.choice(list("abcdefgh"), 6)) for _ in range(3000)]
+    item = list(rng.choice(words, 90))
+    texts = [" ".join(rng.choice(words, 100)) for _ in range(20)]
+    texts[4] += " " + " ".join(item[-26:])
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    assert [r.doc_id for r in decontaminate.find_leaks(docs, benchmark).collect()] == [4]
+
+
 def test_language_model_counts_words_and_their_pieces(spark):
     rows = [("der Hund der", "de"), ("a dog", "en")]
     model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
