@@ -159,6 +159,21 @@ def salted_join(big: DataFrame, small: DataFrame, on: Sequence[str], n: int = 16
     return hot_part.unionByName(cold_part)
 
 
+def skewed_lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, parts: int = 1000) -> DataFrame:
+    """``rows`` joined with ``table`` on ``key``, with even tasks whatever the share of a key.
+
+    ``table`` has one row for each key, and ``weight`` says how many of ``rows`` have it. Fewer
+    than ``parts`` keys can hold more than one of ``parts`` shares of all rows each: these are
+    broadcast, and only the other keys are shuffled. ``rows`` is read twice; rows whose key is
+    not in ``table`` are left out.
+    """
+    share = (table.agg(F.sum(weight)).first()[0] or 0) / parts
+    heavy = F.broadcast(table.where(F.col(weight) > share))
+    light = table.where(F.col(weight) <= share)
+    return rows.join(heavy, key).unionByName(
+        rows.join(heavy.select(key), key, "left_anti").join(light, key))
+
+
 def null_key_join(a: DataFrame, b: DataFrame, on: str, keep_nulls: bool = True, how: str = "left") -> DataFrame:
     """Join where null keys never meet: they are set aside instead of all landing in one
     task, then kept (for outer joins) or dropped."""
