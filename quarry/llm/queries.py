@@ -9,13 +9,16 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bpe import decode, encode, read_ranks
 from quarry.llm.decontaminate import find_leaks
+from quarry.llm.exact_dedup import find_copies
+from quarry.llm.hard_negatives import hard_negatives
 from quarry.llm.html_text import extract_text
 from quarry.llm.language import fit_languages, identify_language
 from quarry.llm.line_dedup import drop_shared_lines
 from quarry.llm.quality import fit_rules, score_quality
 from quarry.llm.repeats import drop_repeats
 from quarry.llm.simhash import near_duplicates
-from quarry.llm.vector_search import quantized, top_k
+from quarry.llm.vector_search import top_k
+from quarry.llm.vectors import quantized
 from quarry.sources.tables import read_table
 
 
@@ -78,3 +81,17 @@ def repeated_strings(spark: SparkSession, root: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that hold benchmark items, and how much of each item."""
     return find_leaks(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def copies(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: the first document with an equal text, and how many there are."""
+    return find_copies(read_table(spark, root, "documents")).select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_misses(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh vector has a wrong label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, root, "embeddings").select(
+        "vec_id", label.alias("label"), quantized("embedding", 256).alias("vector"))
+    return hard_negatives(rows, rows.where("vec_id % 100 = 0"))

@@ -10,40 +10,29 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-BLOCK = 256
-
-
-def quantized(vector: str, scale: int = 1024) -> Column:
-    """floor(scale * x) of each component; null where the vector is null or has a component
-    that is null or not finite."""
-    whole = F.transform(vector, lambda x: F.floor(x.cast("double") * scale))
-    good = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.when(good, whole)
-
+from quarry.llm.vectors import matrix, products
 
-def _matrix(column: pa.ChunkedArray, width: int) -> np.ndarray:
-    """Rows of float64 (exact for these integers), short vectors filled up with zeros."""
-    lists = column.combine_chunks()
-    lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
-    sizes = np.diff(lists.offsets.to_numpy())
-    out = np.zeros((len(lists), width))
-    row = np.repeat(np.arange(len(lists)), sizes)
-    out[row, np.arange(len(row)) - np.repeat(np.cumsum(sizes) - sizes, sizes)] = lists.flatten().to_numpy()
-    return out
+BLOCK = 256
+NONE = np.iinfo(np.int64).min
 
 
 def search_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, vectors: np.ndarray,
                   k: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best k (ids, scores) of each query, by score, then smaller id; -inf where there are fewer."""
+    """The best k (ids, scores) of each query, by score, then smaller id.
+
+    Scores are exact 64-bit integers, NONE where there are fewer than k.
+    """
     starts = np.arange(0, len(ids), BLOCK)
     high = np.maximum.reduceat(vectors, starts).clip(min=0)
     low = np.minimum.reduceat(vectors, starts).clip(max=0)
-    bounds = queries.clip(min=0) @ high.T + queries.clip(max=0) @ low.T
+    up, down = queries.clip(min=0).astype(float), queries.clip(max=0).astype(float)
+    bounds = up @ high.T.astype(float) + down @ low.T.astype(float)
+    bounds += bounds * 1e-12 + 1  # no term is negative: more than rounding can have taken away
     order = np.argsort(-bounds, axis=1, kind="stable")
-    best = np.full((len(queries), k), -np.inf)
+    best = np.full((len(queries), k), NONE)
     found = np.full((len(queries), k), np.iinfo(np.int64).max)
     active = np.arange(len(queries))
     for step in range(len(starts)):
@@ -53,11 +42,11 @@ def search_blocks(query_ids: np.ndarray, queries: np.ndarray, ids: np.ndarray, v
         for b in np.unique(block):
             q = active[block == b]
             part = slice(starts[b], starts[b] + BLOCK)
-            score = queries[q] @ vectors[part].T
-            score[query_ids[q][:, None] == ids[part][None, :]] = -np.inf
+            score = products(queries[q], vectors[part])
+            score[query_ids[q][:, None] == ids[part][None, :]] = NONE
             s = np.hstack([best[q], score])
             i = np.hstack([found[q], np.broadcast_to(ids[part], score.shape)])
-            top = np.lexsort((i, -s), axis=1)[:, :k]
+            top = np.lexsort((i, ~s), axis=1)[:, :k]
             best[q], found[q] = np.take_along_axis(s, top, 1), np.take_along_axis(i, top, 1)
     return found, best
 
@@ -69,6 +58,7 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, group: int = 32_7
     Both tables hold (vec_id, vector), vectors as integer arrays. Rows with a null id or
     vector take no part; a vector is no result of the query with its own id; equal scores
     go to the smaller id; repeated rows count once. An empty side gives an empty result.
+    Scores must fit 64 bits.
     """
     def ready(df):
         return df.where("vec_id is not null and vector is not null").select("vec_id", "vector").distinct()
@@ -92,10 +82,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 10, group: int = 32_7
         cols: list[np.ndarray] = [np.empty(0, np.int64)] * 3
         if a.num_rows and b.num_rows:
             a = a.sort_by([("code", "ascending"), ("vec_id", "ascending")])
-            qid, q = b["vec_id"].to_numpy(), _matrix(b["vector"], width)
-            ids, scores = search_blocks(qid, q, a["vec_id"].to_numpy(), _matrix(a["vector"], width), k)
-            good = np.isfinite(scores)
-            cols = [np.repeat(qid, good.sum(1)), ids[good], scores[good].astype(np.int64)]
+            qid, q = b["vec_id"].to_numpy(), matrix(b["vector"], width)
+            ids, scores = search_blocks(qid, q, a["vec_id"].to_numpy(), matrix(a["vector"], width), k)
+            good = scores > NONE
+            cols = [np.repeat(qid, good.sum(1)), ids[good], scores[good]]
         return pa.table(dict(zip(("query_id", "vec_id", "score"), cols, strict=True)))
 
     part = left.groupBy("g", "c").cogroup(right.groupBy("g", "c")).applyInArrow(
