@@ -17,6 +17,7 @@ from quarry.llm.line_dedup import drop_shared_lines
 from quarry.llm.quality import fit_rules, score_quality
 from quarry.llm.repeats import drop_repeats
 from quarry.llm.simhash import near_duplicates
+from quarry.llm.token_links import add_link_counts, link_tokens
 from quarry.llm.vector_search import top_k
 from quarry.llm.vectors import quantized
 from quarry.sources.tables import read_table
@@ -95,3 +96,13 @@ def near_misses(spark: SparkSession, root: str) -> DataFrame:
     rows = read_table(spark, root, "embeddings").select(
         "vec_id", label.alias("label"), quantized("embedding", 256).alias("vector"))
     return hard_negatives(rows, rows.where("vec_id % 100 = 0"))
+
+
+def linked_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Per document: how the tokens of a byte-level and a piece tokenizer line up."""
+    folder = os.environ["TOKENIZER_DIR"]
+    models = [read_ranks(os.path.join(folder, f)) for f in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    linked = link_tokens(read_table(spark, root, "documents"), *models, ["groups", "pairs", "times"])
+    digest = F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise("")
+    return add_link_counts(linked.withColumn("groups_sha256", digest).drop("groups")).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
