@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import utc_date
 from quarry.functions.text import mask_text
-from quarry.operators.relational import top_n_per_group
+from quarry.operators.relational import even_join, top_n_per_group
 from quarry.runtime import cut_lineage
 
 def _newest():
@@ -101,17 +101,18 @@ def mutual_contacts(calls: DataFrame) -> DataFrame:
     """Pairs a < b of subscribers not in contact, with their shared subscriber contacts.
 
     The contact lists are joined on the shared contact; the pair counts are combined
-    map-side before the shuffle, and a skewed contact is split by adaptive execution.
+    map-side before the shuffle, and the contacts of a busy number meet in blocks.
     """
     subs = calls.select(F.col("number").alias("s")).distinct()
     und = (calls.select(F.col("number").alias("a"), F.col("other").alias("b"))
            .unionByName(calls.select(F.col("other").alias("a"), F.col("number").alias("b")))
            .where(F.col("a") != F.col("b")).distinct())
-    sub_edges = (und.join(subs.withColumnRenamed("s", "a"), "a", "left_semi")
-                 .join(subs.withColumnRenamed("s", "b"), "b", "left_semi"))
+    und = cut_lineage(und)
+    sub_edges = cut_lineage(und.join(subs.withColumnRenamed("s", "a"), "a", "left_semi")
+                            .join(subs.withColumnRenamed("s", "b"), "b", "left_semi"))
     x = sub_edges.select(F.col("a").alias("u"), F.col("b").alias("c"))
     y = sub_edges.select(F.col("a").alias("v"), F.col("b").alias("c"))
-    pairs = x.join(y, "c").where(F.col("u") < F.col("v")).groupBy("u", "v").agg(F.count(F.lit(1)).alias("mutual"))
+    pairs = even_join(x, y, "c").where(F.col("u") < F.col("v")).groupBy("u", "v").agg(F.count(F.lit(1)).alias("mutual"))
     contact = und.select(F.col("a").alias("u"), F.col("b").alias("v"))
     return pairs.join(contact, ["u", "v"], "left_anti").select(F.col("u").alias("a"), F.col("v").alias("b"), "mutual")
 

@@ -174,6 +174,34 @@ def skewed_lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, part
         rows.join(heavy.select(key), key, "left_anti").join(light, key))
 
 
+def even_join(a: DataFrame, b: DataFrame, on: str, parts: int | None = None) -> DataFrame:
+    """The inner join of ``a`` and ``b`` on one column, with even tasks though a key is heavy on both sides.
+
+    A key is heavy if it has more than one of ``parts`` shares of either side (default: four for
+    each shuffle partition), so there are at most 2 * ``parts`` of them. The rows of a heavy key are
+    cut into blocks on each side, by a hash of the whole row, and every two blocks meet in a task of
+    their own. All other keys join as usual. Both sides are read several times: stage them first.
+    """
+    spark = a.sparkSession
+    parts = parts or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    sizes = cut_lineage(a.groupBy(on).agg(F.count("*").alias("na")).join(b.groupBy(on).agg(F.count("*").alias("nb")), on))
+    na, nb = (a.count() / parts, b.count() / parts)
+    heavy = sizes.where((F.col("na") > na) | (F.col("nb") > nb)).select(
+        on, F.ceil(F.sqrt(F.col("na") / na)).alias("__na"), F.ceil(F.sqrt(F.col("nb") / nb)).alias("__nb"))
+    if na == 0 or nb == 0 or heavy.isEmpty():
+        return a.join(b, on)
+    heavy = F.broadcast(heavy)
+
+    def blocks(df: DataFrame, own: str, other: str) -> DataFrame:
+        """Each row with its own block and, once for each, all blocks of the other side."""
+        block = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.col(own))
+        return df.join(heavy, on).select(*df.columns, block.alias(f"_{own}"), F.explode(
+            F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(f"_{other}"))
+    met = blocks(a, "__na", "__nb").join(blocks(b, "__nb", "__na"), [on, "___na", "___nb"]).drop("___na", "___nb")
+    light = [df.join(heavy, on, "left_anti") for df in (a, b)]
+    return light[0].join(light[1], on).unionByName(met)
+
+
 def null_key_join(a: DataFrame, b: DataFrame, on: str, keep_nulls: bool = True, how: str = "left") -> DataFrame:
     """Join where null keys never meet: they are set aside instead of all landing in one
     task, then kept (for outer joins) or dropped."""

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_utc
 from quarry.functions.text import strip_ws
-from quarry.operators.relational import top_n_per_group
+from quarry.operators.relational import even_join, top_n_per_group
+from quarry.runtime import cut_lineage
 
 # Preference weight of each shop action.
 ACTION_WEIGHTS = {"click": 1, "collect": 2, "cart": 3, "alipay": 4}
@@ -28,16 +29,20 @@ def item_preferences(actions: DataFrame) -> DataFrame:
 
 def item_cooccurrence(prefs: DataFrame) -> DataFrame:
     """Users shared by each ordered item pair, diagonal included. Pair counts are
-    combined map-side; adaptive execution splits a skewed user."""
-    p = prefs.select("user_id", "item_id").distinct()
+    combined map-side, and the items of a busy user meet in blocks."""
+    p = cut_lineage(prefs.select("user_id", "item_id").distinct())
     a = p.select("user_id", F.col("item_id").alias("item_a"))
     b = p.select("user_id", F.col("item_id").alias("item_b"))
-    return a.join(b, "user_id").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users"))
+    return even_join(a, b, "user_id").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users"))
 
 
 def item_cf_recommend(prefs: DataFrame, cooc: DataFrame, n: int = 10) -> DataFrame:
-    """score(u, j) = sum over i of users(i, j) x score(u, i); top ``n`` per user."""
-    s = prefs.join(cooc.withColumnRenamed("item_a", "item_id"), "item_id").groupBy("user_id", "item_b").agg(
+    """score(u, j) = sum over i of users(i, j) x score(u, i); top ``n`` per user.
+
+    A popular item has many users and many neighbours, so these meet in blocks.
+    """
+    prefs, cooc = cut_lineage(prefs), cut_lineage(cooc.withColumnRenamed("item_a", "item_id"))
+    s = even_join(prefs, cooc, "item_id").groupBy("user_id", "item_b").agg(
         F.sum(F.col("users") * F.col("score")).cast("bigint").alias("score"))
     s = s.where(F.col("score") > 0)
     ranked = top_n_per_group(s, ["user_id"], [F.col("score").desc(), F.col("item_b")], n)

@@ -86,3 +86,14 @@ def test_cooccurrence_symmetric_with_diagonal(spark):
     assert rec[("u2", "i1")] == 4 and rec[("u1", "i2")] == 1 * 1 + 3 * 2
     cg = {r["user_id"]: (r["clicked"], r["paid"]) for r in sh.action_cogroup(acts).collect()}
     assert cg == {"u1": (["i1"], []), "u2": ([], ["i2"])}
+
+
+def test_a_busy_user_changes_no_counts(spark):
+    """With eight shuffle partitions, a user with more than 1/32 of the rows is joined in blocks."""
+    rows = [("busy", f"i{i}", 1) for i in range(60)] + [(f"u{i % 40}", f"i{i % 7}", 2) for i in range(280)]
+    prefs = spark.createDataFrame(rows, "user_id string, item_id string, score long").distinct()
+    users = {}
+    for u, i, _ in set(rows):
+        users.setdefault(i, set()).add(u)
+    got = {(r.item_a, r.item_b): r.users for r in sh.item_cooccurrence(prefs).collect()}
+    assert got == {(i, j): len(users[i] & users[j]) for i in users for j in users if users[i] & users[j]}

@@ -90,3 +90,22 @@ def test_read_regex(spark):
     lines = spark.createDataFrame([('1.2.3.4 - - [x] "GET /a HTTP/1.1" 200',), ("junk",)], "v string")
     got = files.read_regex(lines, "v", r'^(\S+) \S+ \S+ \[([^\]]*)\] "(\S+) (\S+) [^"]*" (\d+)$', ["ip", "t", "m", "u", "s"]).collect()
     assert tuple(got[0]) == ("1.2.3.4", "x", "GET", "/a", "200") and got[1]["ip"] is None
+
+
+def test_even_join_equals_plain_join_with_even_tasks(spark):
+    """One user has half of all rows; no task then makes over three times the median's pairs."""
+    rows = [("busy", i) for i in range(1500)] + [(f"u{i % 300}", i) for i in range(1500)]
+    df = rel.cut_lineage(spark.createDataFrame(rows, "user string, item long"))
+    a, b = df.select("user", F.col("item").alias("x")), df.select("user", F.col("item").alias("y"))
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        joined = rel.even_join(a, b, "user", parts=400)
+        heavy = joined.where("user = 'busy'").groupBy(F.spark_partition_id().alias("task")).count()
+        made = sorted(r["count"] for r in heavy.collect())
+        assert len(made) == 8 and made[-1] <= 3 * made[4]
+        assert joined.count() == joined.distinct().count() == 1500 * 1500 + 300 * 25
+        assert joined.exceptAll(a.join(b, "user")).isEmpty()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    assert rel.even_join(a.limit(0), b, "user").isEmpty()
