@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.runtime import run_dir
 from quarry.sources.passages import load_passages
 from quarry.sources.tables import read_table
-from quarry.streaming import jobs
+from quarry.streaming import jobs, trips
 
 
 def _files(root, name):
@@ -79,3 +79,7 @@ def stream_callbacks(spark, root):
 
 def stream_session_orders(spark, root):
     return jobs.session_orders(spark, _files(root, "access_log"), run_dir(spark, "stream_session_orders"))
+
+
+def stream_car_trips(spark, root):
+    return trips.car_trips(spark, _files(root, "passages"), run_dir(spark, "stream_car_trips"))
