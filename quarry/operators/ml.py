@@ -4,25 +4,19 @@ from array expressions."""
 from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import (DecisionTreeClassifier, LogisticRegression, NaiveBayes,
-                                       RandomForestClassifier)
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import utc_hour
-from quarry.runtime import bounded_rows
-
-from quarry.runtime import ship_with_tasks
+from quarry.runtime import bounded_rows, ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# Vocabularies hold every term of the data; this is the largest size that Spark accepts.
-ALL_TERMS = (1 << 31) - 1
-
 
 # ---------------------------------------------------------------- splits and scaling
 
@@ -319,23 +313,7 @@ def speed_regression(passages: DataFrame, seed: int = 13) -> DataFrame:
     return passages.sparkSession.createDataFrame(rows, "feature string, weight double")
 
 
-# ---------------------------------------------------------------- text models
-
-def naive_bayes_flags(docs: DataFrame, labels: DataFrame, seed: int = 5) -> DataFrame:
-    """Multinomial naive Bayes (smoothing 1.0) on token counts of a seeded 80% of the
-    labelled documents; every document gets a prediction and P(toxic)."""
-    from quarry.functions.text import tokens
-    toks = docs.select("doc_id", tokens(F.col("text")).alias("tokens"))
-    cv = CountVectorizer(inputCol="tokens", outputCol="features", minDF=1.0, vocabSize=ALL_TERMS)
-    lab = toks.join(labels.where(F.col("toxic").isNotNull()).select("doc_id", F.col("toxic").cast("double").alias("y")), "doc_id")
-    lab = lab.withColumn("side", split_side(F.col("doc_id"), seed))
-    train = lab.where(F.col("side") == "train")
-    cvm = cv.fit(train)
-    nb = NaiveBayes(featuresCol="features", labelCol="y", smoothing=1.0, modelType="multinomial").fit(cvm.transform(train))
-    out = nb.transform(cvm.transform(toks))
-    return out.select("doc_id", F.col("prediction").cast("int").alias("prediction"),
-                      F.get(vector_to_array("probability"), 1).alias("probability"))
-
+# ---------------------------------------------------------------- spectra
 
 def spectrum_features(signals: DataFrame, key: str, col: str, bins: int = 1000) -> DataFrame:
     """Magnitudes of the first ``bins`` FFT components of each whole signal (NumPy in a
@@ -368,23 +346,3 @@ def spectrum_classify(signals: DataFrame, key: str, col: str, label: str, bins:
     names = F.array(*[F.lit(x) for x in labels])
     return pred.select(key, F.col(label).alias("label"), F.get(names, F.col("prediction").cast("int")).alias("prediction"),
                        "side")
-
-
-def cluster_topics(docs: DataFrame, k: int = 20, words: int = 30, seed: int = 1, vocab: int = ALL_TERMS) -> DataFrame:
-    """K-means over TF-IDF vectors (counts x ln((N+1)/(df+1))) of tokens longer than one
-    character; the heaviest distinct words of each cluster centre."""
-    from pyspark.ml.feature import IDF
-    from quarry.functions.text import tokens
-    toks = docs.select("doc_id", F.filter(tokens(F.col("text")), lambda t: F.length(t) > 1).alias("tokens"))
-    cvm = CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=vocab).fit(toks)
-    tf = cvm.transform(toks)
-    idfm = IDF(inputCol="tf", outputCol="features").fit(tf)
-    km = KMeans(k=k, seed=seed, maxIter=30, featuresCol="features").fit(idfm.transform(tf))
-    import numpy as np
-    centres = np.array(km.clusterCenters())  # model-sized: k x vocabulary
-    terms = cvm.vocabulary
-    rows = []
-    for c in range(centres.shape[0]):
-        order = sorted(range(centres.shape[1]), key=lambda j: (-centres[c, j], terms[j]))[:words]
-        rows += [(c, r + 1, terms[j], float(centres[c, j])) for r, j in enumerate(order)]
-    return docs.sparkSession.createDataFrame(rows, "cluster int, rank int, word string, weight double")

@@ -42,8 +42,8 @@ def hashed_tf_idf(docs: DataFrame, buckets: int = 1000) -> DataFrame:
     n_docs = docs.select(F.count(F.lit(1))).scalar()
     toks = docs.select("doc_id", tokens(F.col("text")).alias("tokens"))
     hashed = HashingTF(inputCol="tokens", outputCol="v", numFeatures=buckets).transform(toks)
-    cells = (hashed.select("doc_id", F.posexplode(vector_to_array("v")).alias("bucket", "tf"))
-             .where(F.col("tf") > 0))
+    numbered = F.transform(vector_to_array("v"), lambda tf, i: F.struct(i.alias("bucket"), tf.alias("tf")))
+    cells = hashed.select("doc_id", F.inline(F.filter(numbered, lambda x: x["tf"] > 0)))
     dfs = cells.groupBy("bucket").agg(F.count(F.lit(1)).alias("df"))
     return cells.join(dfs, "bucket").select(
         "doc_id", F.col("bucket").cast("int"), F.col("tf").cast("bigint"),

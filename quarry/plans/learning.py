@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import apps as ap
 from quarry.operators import ml
+from quarry.operators import term_models as tm
 from quarry.runtime import run_dir
 from quarry.sources.tables import read_table, spread, write_and_read
 
@@ -103,11 +104,18 @@ def score_saved_model(spark, root):
 
 
 def toxic_text_classifier(spark, root):
-    return ml.naive_bayes_flags(spread(read_table(spark, root, "documents")), read_table(spark, root, "labels"))
+    return tm.naive_bayes_flags(spread(read_table(spark, root, "documents")), read_table(spark, root, "labels"))
+
+
+def document_vectors(spark, root):
+    """Every document as a sparse vector of term counts; the numbered terms are kept as a table."""
+    vectors, terms = tm.count_vectors(spread(read_table(spark, root, "documents")))
+    write_and_read(terms, f"{run_dir(spark, 'document_vectors')}/terms")
+    return vectors
 
 
 def cluster_topics(spark, root):
-    return ml.cluster_topics(spread(read_table(spark, root, "documents")), k=20, words=30)
+    return tm.cluster_topics(spread(read_table(spark, root, "documents")), k=20, words=30)
 
 
 def spectrum_classify(spark, root, bins: int = 1000):
