@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,8 @@ from quarry.functions.text import is_blank
 from quarry.operators import clickstream as cs
 from quarry.runtime import run_dir
 from quarry.sources import access_log as al
-from quarry.sources.tables import overwrite_partitions, read_table, replace_day, spread, upsert, write_and_read
+from quarry.sources.tables import (LandingTable, overwrite_partitions, read_if_there, read_table, replace_day, spread,
+                                   upsert, write_and_read)
 
 
 def _log(spark: SparkSession, root: str) -> DataFrame:
@@ -180,17 +182,30 @@ def date_dimension(spark, root):
     return cs.date_dimension(_events(spark, root, "pl"))
 
 
-def assign_dimension_keys(spark, root, cutoff: str = "2027-01-01"):
-    """Browser dimension: number the members seen before ``cutoff``, then extend it with
-    the members of all days, writing each version of the dimension table."""
-    out = run_dir(spark, "browser_dimension")
+BROWSER_KEYS = ["browser", "browser_version"]
+
+
+def load_browsers(members: DataFrame, table: str) -> DataFrame:
+    """Add the members that the dimension table doesn't have yet; rows that it has never change."""
+    spark, schema = members.sparkSession, "id int, browser string, browser_version string"
+    prior = read_if_there(spark, table, schema)
+    extended = cs.assign_dimension_keys(members, prior, BROWSER_KEYS)
+    new = write_and_read(extended.join(prior, "id", "left_anti"), f"{run_dir(spark, 'browser_dimension')}/new")
+    new.select("id", *BROWSER_KEYS).write.mode("append").parquet(table)
+    return read_if_there(spark, table, schema)
+
+
+def assign_dimension_keys(spark, root, cutoff: str = "2027-01-01", table: str | None = None):
+    """Browser dimension: number the members seen before ``cutoff``, then those of all days.
+
+    ``table`` is the folder of a lasting dimension, which keeps its ids; without it, the job starts one.
+    """
     pv = cs.page_views(_staged_events(spark, root, "pl", "b_iev", "p_url"), read_table(spark, root, "agent_rules"))
-    members = pv.select("browser", "browser_version", "day")
-    prior = cs.assign_dimension_keys(members.where(F.col("day") < F.lit(cutoff).cast("date")), None,
-                                     ["browser", "browser_version"])
-    prior = write_and_read(prior, f"{out}/v0")
-    extended = cs.assign_dimension_keys(members, prior, ["browser", "browser_version"])
-    return write_and_read(extended, f"{out}/v1")
+    members = write_and_read(pv.groupBy(*BROWSER_KEYS).agg(F.min("day").alias("day")),
+                             f"{run_dir(spark, 'browser_members')}/members")
+    table = table or f"{run_dir(spark, 'browser_dimension')}/browsers"
+    load_browsers(members.where(F.col("day") < F.lit(cutoff).cast("date")), table)
+    return load_browsers(members, table)
 
 
 USER_MEASURES = ["new_users", "total_users", "active_users", "new_members", "total_members",
@@ -199,18 +214,41 @@ BROWSER_MEASURES = ["new_users", "active_users", "new_members", "active_members"
                     "session_length", "pv"]
 
 
-def _report(spark, name, keys, measure_frames, measures):
+def _report(spark, name, keys, measure_frames, measures, table, totals=()):
+    """Upsert each measure into the rows of the loaded days, then replace these days in ``table``.
+
+    ``totals`` run on from the table's last day before them.
+    """
     out = run_dir(spark, name)
+    table = table or f"{out}/report"
     schema = ", ".join(["day date"] + [f"{k} string" for k in keys[1:]] + [f"{m} bigint" for m in measures])
-    table = write_and_read(spark.createDataFrame([], schema), f"{out}/v0")
+    rows = write_and_read(spark.createDataFrame([], schema), f"{out}/v0")
     for i, (cols, frame) in enumerate(measure_frames, start=1):
-        table = write_and_read(upsert(table, frame, keys, cols), f"{out}/v{i}")
-    return table.fillna(0, subset=measures)
+        rows = write_and_read(upsert(rows, frame, keys, cols), f"{out}/v{i}")
+    rows = rows.fillna(0, subset=measures)
+    if totals:
+        first = rows.agg(F.min("day")).first()[0]
+        before = read_if_there(spark, table, schema).where(F.col("day") < F.lit(first)).groupBy(*keys[1:]).agg(
+            *[F.max_by(c, "day").alias(f"before_{c}") for c in totals])
+        rows = rows.join(before, keys[1:], "left")
+        for c in totals:
+            rows = rows.withColumn(c, F.col(c) + F.coalesce(f"before_{c}", F.lit(0)))
+    overwrite_partitions(write_and_read(rows.select(*keys, *measures), f"{out}/loaded"), table, ["day"])
+    return read_if_there(spark, table, schema).select(*keys, *measures)
+
 
+def _of_days(events: DataFrame, days: Sequence[dt.date] | None) -> DataFrame:
+    return events if days is None else events.where(day_of_ms(F.col("s_time")).isin(*days))
 
-def user_report(spark, root):
-    """Platform report filled by one partial upsert per measure job."""
-    ev = _staged_events(spark, root, "pl", "u_sd")
+
+def user_report(spark, root, table: str | None = None, days: Sequence[dt.date] | None = None):
+    """Platform report filled by one partial upsert per measure job.
+
+    ``table`` is the folder of a lasting report (default: a new one), of which only ``days`` are
+    loaded (default: all days of the log); loading them again changes nothing. Load days in order:
+    totals run on from the day before. ``known_members`` must have the members of earlier loads.
+    """
+    ev = _of_days(_staged_events(spark, root, "pl", "u_sd"), days)
     known = read_table(spark, root, "known_members")
     keys = ["day", "platform"]
     frames = [
@@ -222,11 +260,13 @@ def user_report(spark, root):
         (["active_members"], cs.active_members(ev)),
         (["sessions", "session_length"], cs.session_stats(ev)),
     ]
-    return _report(spark, "user_report", keys, frames, USER_MEASURES)
+    return _report(spark, "user_report", keys, frames, USER_MEASURES, table, ["total_users", "total_members"])
 
 
-def browser_report(spark, root):
-    ev = cs.with_browser(_staged_events(spark, root, "pl", "u_sd", "b_iev", "p_url"), read_table(spark, root, "agent_rules"))
+def browser_report(spark, root, table: str | None = None, days: Sequence[dt.date] | None = None):
+    """Measures per platform and browser; ``table`` and ``days`` as for ``user_report``."""
+    ev = _of_days(_staged_events(spark, root, "pl", "u_sd", "b_iev", "p_url"), days)
+    ev = cs.with_browser(ev, read_table(spark, root, "agent_rules"))
     known = read_table(spark, root, "known_members")
     keys = ["day", "platform", "browser", "browser_version"]
     frames = [
@@ -237,14 +277,15 @@ def browser_report(spark, root):
         (["sessions", "session_length"], cs.session_stats(ev, browser=True)),
         (["pv"], cs.page_views(ev)),
     ]
-    return _report(spark, "browser_report", keys, frames, BROWSER_MEASURES)
+    return _report(spark, "browser_report", keys, frames, BROWSER_MEASURES, table)
 
 
-def daily_event_load(spark, root, day: str | None = None, log_folder: str = "/logs"):
+def daily_event_load(spark, root, day: str | None = None, log_folder: str = "/logs", table: str | None = None):
     """Load one UTC day of deduplicated events into its partition of the event table.
 
     Reads the day's landed files and the next day's (late lines land there), and
-    replaces partition ``day`` only, so reruns give identical content.
+    replaces partition ``day`` only, so reruns give identical content. ``table`` is the folder
+    of a lasting event table; without it, the job starts a new one.
     """
     d = dt.date.fromisoformat(day) if day else dt.datetime.now(dt.timezone.utc).date() - dt.timedelta(days=1)
     begin, end = [f"{log_folder}/{d + dt.timedelta(days=n):%Y/%m/%d}" for n in (0, 2)]
@@ -253,9 +294,9 @@ def daily_event_load(spark, root, day: str | None = None, log_folder: str = "/lo
     ev = ev.withColumn("day", day_of_ms(F.col("s_time"))).where(F.col("day") == F.lit(d.isoformat()).cast("date"))
     cols = ["day", "row_key", "s_time", "en", "pl", "u_ud", "u_sd", "u_mid", "ip", "b_iev", "p_url",
             "p_ref", "tt", "oid", "cua"]
-    table = f"{run_dir(spark, 'event_table')}"
-    overwrite_partitions(ev.select(*cols), table, ["day"])
-    return spark.read.parquet(table).where(F.col("day") == F.lit(d.isoformat()).cast("date")).select(*cols)
+    table, ev = table or run_dir(spark, "event_table"), ev.select(*cols)
+    replace_day(ev, table, "day", d)
+    return spark.read.schema(ev.schema).parquet(table).where(F.col("day") == F.lit(d)).select(*cols)
 
 
 def page_pv_uv(spark, root):
@@ -265,12 +306,13 @@ def page_pv_uv(spark, root):
 
 
 def compact_access_log(spark, root, target_bytes: int = 128 * 1024 * 1024):
-    """Rewrite the landed log into ~128 MB Parquet files; the new table is complete
-    before it is returned, and the input is never modified."""
-    from quarry.sources.tables import compact
-    out = f"{run_dir(spark, 'compact_access_log')}/access_log"
-    compact(_log(spark, root), out, target_bytes)
-    return spark.read.parquet(out)
+    """Land the log as it comes, one small file for each log folder, then rewrite these files
+    into ones of about ``target_bytes``."""
+    log = _log(spark, root)
+    table = LandingTable(spark, "line string, source_file string, line_no bigint")
+    table.land(log.repartition(F.regexp_extract("source_file", "^(.*)/", 1)).select("line", "source_file", "line_no"))
+    table.compact(target_bytes)
+    return table.rows()
 
 
 def index_log_lines(spark, root):

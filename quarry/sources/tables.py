@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.runtime import run_dir
+
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored as ``<root>/<name>.parquet``."""
@@ -57,6 +60,17 @@ def write_and_read(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
+
+
+def read_if_there(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or an empty one if nothing has been written there yet."""
+    return spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+
+
 def overwrite_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace only the partitions present in ``df``; other partitions stay untouched."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -97,7 +111,7 @@ def upsert(target: DataFrame, updates: DataFrame, keys: Sequence[str],
 
 
 def compact(df: DataFrame, path: str, target_bytes: int = 128 * 1024 * 1024,
-            fmt: str = "parquet") -> None:
+            fmt: str = "parquet", mode: str = "errorifexists") -> None:
     """Rewrite ``df`` into files of about ``target_bytes`` each.
 
     The row count per file is derived from the input's on-disk size, so files come out
@@ -110,10 +124,45 @@ def compact(df: DataFrame, path: str, target_bytes: int = 128 * 1024 * 1024,
     per_row = max(1, size // max(rows, 1))
     per_file = max(1, target_bytes // per_row)
     n_files = max(1, -(-rows // per_file))
-    (df.repartition(n_files).write.mode("errorifexists").format(fmt)
+    (df.repartition(n_files).write.mode(mode).format(fmt)
        .option("maxRecordsPerFile", per_file).save(path))
 
 
+class LandingTable:
+    """A catalog table that receives many small files and is compacted from time to time.
+
+    Each object makes its own table in a folder of its own. Its current files are one version;
+    compaction writes the next one beside it and then points the catalog to it. Readers thus
+    find either all old files or all new ones, also if a compaction is cut off. Landing and
+    compacting take turns.
+    """
+
+    def __init__(self, spark: SparkSession, schema: str):
+        self.spark, self.folder, self.version = spark, run_dir(spark, "landing"), 0
+        self.name = f"landing_{uuid.uuid4().hex}"
+        spark.createDataFrame([], schema).write.option("path", self.location()).saveAsTable(self.name)
+
+    def location(self) -> str:
+        return f"{self.folder}/v{self.version}"
+
+    def rows(self) -> DataFrame:
+        return self.spark.table(self.name)
+
+    def land(self, rows: DataFrame) -> None:
+        rows.write.mode("append").parquet(self.location())
+        self.spark.catalog.refreshTable(self.name)
+
+    def compact(self, target_bytes: int = 128 * 1024 * 1024) -> None:
+        """Rewrite all files into ones of about ``target_bytes``, then remove the old ones."""
+        old, new = self.location(), f"{self.folder}/v{self.version + 1}"
+        compact(self.rows(), new, target_bytes, mode="overwrite")  # over what a cut-off try has left
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION '{new}'")
+        self.version += 1
+        self.spark.catalog.refreshTable(self.name)
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(old)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def _input_bytes(df: DataFrame) -> int:
     jvm = df.sparkSession._jvm
     files = df.inputFiles()

@@ -15,9 +15,10 @@ from quarry.functions.text import is_blank, strip_ws
 from quarry.operators.clickstream import EVENT_COLUMNS, dedupe_events
 from quarry.sources import access_log as al
 from quarry.sources.passages import PASSAGE_COLUMNS, RAW_COLUMNS, typed_passages
+from quarry.sources.tables import path_exists
 from quarry.streaming.operators import stream_union
 from quarry.streaming.sinks import (BatchFolders, earlier_batches, file_stream, latest_rows,
-                                    null_safe_anti, path_exists, read_batches, start, with_lateness)
+                                    null_safe_anti, read_batches, start, with_lateness)
 
 PASSAGES_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in RAW_COLUMNS])
 CALLS_SCHEMA = T.StructType([

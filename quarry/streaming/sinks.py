@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from quarry.sources.tables import path_exists
+
 
 def file_stream(spark: SparkSession, source: str, schema: StructType, glob: str | None = None,
                 max_files: int | None = None, fmt: str = "parquet") -> DataFrame:
@@ -36,12 +38,6 @@ def with_lateness(df: DataFrame, column: str, watermark: str | None) -> DataFram
     return df.withWatermark(column, watermark) if watermark else df
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
 class BatchFolders:
     """foreachBatch writer: batch N goes to ``<path>/batch_id=N``, replacing any
     earlier attempt of the same batch."""
