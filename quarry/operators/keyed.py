@@ -5,7 +5,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.relational import top_n_per_group
@@ -32,6 +32,44 @@ def cells_to_rows(cells: DataFrame, row_key: str, mapping: dict[str, str], types
     return cells.groupBy(row_key).agg(*aggs)
 
 
+def visible_cells(cells: DataFrame) -> DataFrame:
+    """(row_key, family, qualifier, version, value): the newest put of each column that no marker hides.
+
+    ``cells`` has (row_key, family, qualifier, version, kind, value). ``delete`` hides the puts of one
+    version, ``delete_column`` and ``delete_family`` all up to theirs. A column thus shows its
+    newest put that isn't deleted by itself, if that is newer than the other two markers, and all
+    of this takes grouping only. Of puts with one version the greatest value counts.
+    """
+    kind, column = F.col("kind"), ["row_key", "family", "qualifier"]
+    put = (kind == "put") & F.col("qualifier").isNotNull() & F.col("value").isNotNull()
+    versions = cells.groupBy(*column, "version").agg(
+        F.max(F.when(put, F.col("value"))).alias("value"), F.bool_or(kind == "delete").alias("gone"),
+        *[F.max(F.when(kind == k, F.col("version"))).alias(k) for k in ("delete_column", "delete_family")])
+    newest = F.max(F.when(F.col("value").isNotNull() & ~F.col("gone"), F.struct("version", "value")))
+    columns = versions.groupBy(*column).agg(newest.alias("cell"), F.max("delete_column").alias("delete_column"),
+                                            F.max("delete_family").alias("delete_family"))
+    shown = F.col("cell").isNotNull() & F.coalesce(F.col("cell.version") > F.col("delete_column"), F.lit(True))
+    families = columns.groupBy("row_key", "family").agg(
+        F.max("delete_family").alias("hidden"), F.collect_list(F.when(shown, F.struct("qualifier", "cell.*"))).alias("cells"))
+    return families.select("row_key", "family", "hidden", F.inline("cells")).where(
+        F.col("hidden").isNull() | (F.col("version") > F.col("hidden"))).drop("hidden")
+
+
+def member_rows(cells: DataFrame) -> DataFrame:
+    """One typed row per member from the cells of families info, stat and tag; text that is no
+    number, or too large a one, gives null."""
+    def value(family: str, qualifier: str) -> Column:
+        return F.max(F.when((F.col("family") == family) & (F.col("qualifier") == qualifier), F.col("value")))
+
+    def whole(text: Column, kind: str) -> Column:
+        return F.when(text.rlike(r"^-?[0-9]+\z"), text.try_cast(kind))
+    tags = F.collect_list(F.when(F.col("family") == "tag", F.struct("qualifier", "value")))
+    return visible_cells(cells).groupBy("row_key").agg(
+        value("info", "name").alias("name"), whole(value("info", "birth_year"), "int").alias("birth_year"),
+        value("info", "city").alias("city"), whole(value("stat", "points"), "bigint").alias("points"),
+        value("stat", "level").alias("level"), F.map_from_entries(F.sort_array(tags)).alias("tags"))
+
+
 def activity_bitmaps(events: DataFrame, user: str, day: str, start: str, end: str, op: str = "or") -> DataFrame:
     """Users active on any (``or``), all (``and``) or an odd number (``xor``) of the days
     of an inclusive range, with a bitmap of their active days (bit i = start + i)."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quarry.runtime import run_dir
 from quarry.sources.passages import load_passages
 from quarry.sources.tables import read_table
-from quarry.streaming import jobs, trips
+from quarry.streaming import jobs, orders, trips
 
 
 def _files(root, name):
@@ -83,3 +83,7 @@ def stream_session_orders(spark, root):
 
 def stream_car_trips(spark, root):
     return trips.car_trips(spark, _files(root, "passages"), run_dir(spark, "stream_car_trips"))
+
+
+def stream_current_orders(spark, root):
+    return orders.follow_orders(spark, _files(root, "order_messages"), run_dir(spark, "stream_current_orders"))
