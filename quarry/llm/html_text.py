@@ -17,8 +17,13 @@ from pyspark.sql import functions as F
 
 from quarry.llm.rows import packed, unpacked
 
-MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^'\">]|\"[^\"]*\"|'[^']*')*)>", re.DOTALL)
-ATTRIBUTE = re.compile(r"([^\s/>=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|\S*))?")
+# A value may be quoted only right after the equals sign. Whatever begins with a tag's name matches, up to
+# its end or the end of the page, and nothing is read twice, so broken markup takes no longer.
+VALUE = r"""(?:"[^"]*+(?:"|\Z)|'[^']*+(?:'|\Z)|[^\s>"'][^\s>]*+|(?=>)|\Z)"""
+NAMED = r"[^\s/>][^\s/>=]*+"
+MARKUP = re.compile(rf"<!--.*?(?:-->|\Z)|<[!?][^>]*+(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[\s/]++|{NAMED}(?:\s*+=\s*+{VALUE})?+)*+)(?:>|\Z)",
+                    re.DOTALL)
+ATTRIBUTE = re.compile(rf"({NAMED})(?:\s*+=\s*+({VALUE}))?+")
 MAYBE_HIDDEN = re.compile(r"hidden|display", re.I)
 HIDING_STYLE = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*hidden)\b", re.I)
 RAW = {"script", "style", "textarea", "title", "noembed", "noframes", "iframe", "xmp"}
@@ -43,12 +48,20 @@ IMPLIED = {
 IMPLIED |= {t: IMPLIED["tbody"] for t in ("thead", "tfoot")}
 WALLS = {"table", "td", "th", "caption"}
 WIDEST = 60
+DEEPEST = 128  # open elements; those within are laid out side by side, so deep nesting costs no more
+MOST_ACROSS, MOST_DOWN = 1000, 65_534  # as browsers read colspan and rowspan
 
 
 class Block(str):
     """Lines that are laid out already."""
 
 
+class Cell(str):
+    """The text of a table cell, which is ``across`` columns wide and ``down`` rows high."""
+
+    across = down = 1
+
+
 class Row(list):
     """The cells of a table row."""
 
@@ -84,29 +97,66 @@ def lines_of(parts: list) -> str:
     return "".join(out)
 
 
+def placed(rows: list[Row]) -> list[list[tuple[int, Cell]]]:
+    """Each row's cells with their columns, to the right of cells that reach down into the row."""
+    out, busy = [], []  # busy: (first column, column after, row after) of such cells
+    for y, row in enumerate(rows):
+        x, at, cells, new = 0, 0, [], []
+        busy = [b for b in busy if b[2] > y]
+        for cell in row:
+            while at < len(busy) and busy[at][0] <= x:
+                x, at = max(x, busy[at][1]), at + 1
+            cells.append((x, cell))
+            if cell.down > 1:
+                new.append((x, x + cell.across, y + cell.down))
+            x += cell.across
+        out.append(cells)
+        if new:
+            busy = sorted(busy + new)
+    return out
+
+
 def table_lines(rows: list[Row]) -> str:
     """Cells in columns; a cell of several lines takes several lines of its row."""
-    cells = [[c.split("\n") for c in r] for r in rows]
-    widths: list[int] = []
-    for r in cells:
-        widths += [0] * (len(r) - len(widths))
-        for i, c in enumerate(r):
-            widths[i] = max(widths[i], min(WIDEST, max(map(len, c))))
+    grid = [[(x, c.split("\n"), c.across) for x, c in r] for r in placed(rows)]
+    widths = dict.fromkeys(sorted({x for r in grid for x, _, _ in r}), 0)
+    for r in grid:
+        for x, lines, across in r:
+            if across == 1:
+                widths[x] = max(widths[x], min(WIDEST, max(map(len, lines))))
+    starts, end = {}, 0
+    for x, width in widths.items():
+        starts[x], end = end, end + width + 2
     out = []
-    for r in cells:
-        for k in range(max(map(len, r), default=0)):
-            line = [(c[k] if k < len(c) else "").ljust(widths[i]) for i, c in enumerate(r)]
-            out.append("  ".join(line).rstrip())
+    for r in grid:
+        for k in range(max((len(lines) for _, lines, _ in r), default=0)):
+            line = ""
+            for x, lines, _ in r:
+                if k < len(lines) and lines[k]:
+                    line = (line + "  " * bool(line)).ljust(starts[x]) + lines[k]
+            out.append(line.rstrip())
     return "\n".join(x for x in out if x)
 
 
+def values_of(attributes: str) -> dict[str, str]:
+    """The first value of each attribute."""
+    values: dict[str, str] = {}
+    for name, value in ATTRIBUTE.findall(attributes):
+        values.setdefault(name.lower(), unescape(value.strip(value[0]) if value[:1] in ("'", '"') else value))
+    return values
+
+
+def span(value: str | None, most: int) -> int:
+    """A number of columns or rows: 1 unless ``value`` begins with a greater one."""
+    digits = re.match(r"\s*\+?([0-9]{1,9})", value or "")
+    return min(max(int(digits[1]), 1), most) if digits else 1
+
+
 def hides(attributes: str) -> bool:
     """Whether an element with these attributes is hidden, by ``hidden`` or by its style."""
     if not MAYBE_HIDDEN.search(attributes):
         return False
-    values: dict[str, str] = {}
-    for name, value in ATTRIBUTE.findall(attributes):
-        values.setdefault(name.lower(), unescape(value.strip("\"'")))
+    values = values_of(attributes)
     return "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
 
 
@@ -116,6 +166,7 @@ class Page:
     def __init__(self) -> None:
         self.open: list[tuple[str, bool, list]] = [("", False, [])]
         self.items = [0]  # list items that each open element has so far
+        self.spans: list[tuple[int, int]] = [(1, 1)]
         self.count: dict[str, int] = {}
         self.title = ""
 
@@ -146,8 +197,12 @@ class Page:
             if tag in ("br", "hr") and not hidden:
                 self.open[-1][2].append(2 if tag == "hr" else 1)
             return
+        if len(self.open) > DEEPEST and not self.open[-1][1]:
+            self.pop()
+        spans = values_of(attributes) if tag in ("td", "th") and "span" in attributes.lower() else {}
         self.open.append((tag, hidden, []))
         self.items.append(0)
+        self.spans.append((span(spans.get("colspan"), MOST_ACROSS), span(spans.get("rowspan"), MOST_DOWN)))
         self.count[tag] = self.count.get(tag, 0) + 1
 
     def close(self, tags: set[str], walls: set[str]) -> None:
@@ -165,12 +220,15 @@ class Page:
     def pop(self) -> None:
         tag, hidden, parts = self.open.pop()
         self.items.pop()
+        across, down = self.spans.pop()
         self.count[tag] -= 1
         if hidden:
             return
         up = self.open[-1][2]
         if tag in ("td", "th"):
-            up.append(Row([lines_of(parts)]))
+            cell = Cell(lines_of(parts))
+            cell.across, cell.down = across, down
+            up.append(Row([cell]))
         elif tag == "tr":
             up += [Row(c for p in parts if isinstance(p, Row) for c in p)]
             up += [p for p in parts if not isinstance(p, Row) and (isinstance(p, Block) or isinstance(p, str) and p.strip())]
