@@ -6,7 +6,8 @@ from collections import Counter
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.llm import bpe, chat, decontaminate, html_text, language, line_dedup, quality, repeats, simhash, vector_search, vectors
+from quarry.llm import bpe, chat, decontaminate, html_text, language, line_dedup, quality, repeats, simhash, vector_search
+from quarry.llm.vectors import quantized
 from quarry.sources.tables import read_table
 
 RANKS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_multi_50k.tiktoken")
@@ -108,7 +109,7 @@ def test_search_matches_brute_force(spark):
     rng = np.random.default_rng(4)
     vectors = [(i, [float(x) for x in rng.normal(size=6)]) for i in range(700)] + [(900, None), (901, [1.0, None]), (902, [float("nan")])]
     df = spark.createDataFrame(vectors, "vec_id long, embedding array<double>").select(
-        "vec_id", vectors.quantized("embedding").alias("vector"))
+        "vec_id", quantized("embedding").alias("vector"))
     got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vector_search.top_k(df, df.where("vec_id % 100 = 0"), 5, 300, 3).collect()}
     q = np.floor(1024 * np.array([v for _, v in vectors[:700]])).astype(int)
     want = {}
