@@ -117,7 +117,7 @@ def enrich_user_agent(agents: DataFrame, rules: DataFrame, agent: str = "b_iev",
 
 def ipv4_number(ip: Column) -> Column:
     """a*2^24 + b*2^16 + c*2^8 + d for a dotted quad of parts 0-255, else null."""
-    ok = ip.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$")
+    ok = ip.rlike(r"^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+\z")  # $ would let a line break follow
     parts = F.split(ip, r"\.")
     nums = [F.get(parts, i).try_cast("bigint") for i in range(4)]
     in_range = None
@@ -220,10 +220,10 @@ def classify_referrer(refs: DataFrame, rules: DataFrame, own_hosts: Sequence[str
         url = r["url"]
         hit = (target == F.lit(url)) | target.startswith(F.lit(url))
         if _valid_regex(refs.sparkSession, url):
-            hit = hit | target.rlike("^(?:" + url + ")$")
+            hit = hit | target.rlike("^(?:" + url + r")\z")
         sid = F.when(hit, F.lit(int(r["id"]))) if sid is None else sid.when(hit, F.lit(int(r["id"])))
     sid = F.lit(2) if sid is None else sid.otherwise(F.lit(2))
-    bad = (F.col("host") == "") | ~F.col("host").rlike(r"^[a-z0-9.\-]+$") | F.col("host").isin(*own_hosts)
+    bad = (F.col("host") == "") | ~F.col("host").rlike(r"^[a-z0-9.\-]+\z") | F.col("host").isin(*own_hosts)
     return (refs.select(ref).where(~is_blank(F.col(ref))).distinct()
             .withColumn("host", host)
             .withColumn("source_id", F.when(bad, F.lit(0)).otherwise(sid).cast("bigint")))

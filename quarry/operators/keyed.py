@@ -3,6 +3,7 @@ two-way indexes and leaderboards."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -72,7 +73,9 @@ def member_rows(cells: DataFrame) -> DataFrame:
 
 def activity_bitmaps(events: DataFrame, user: str, day: str, start: str, end: str, op: str = "or") -> DataFrame:
     """Users active on any (``or``), all (``and``) or an odd number (``xor``) of the days
-    of an inclusive range, with a bitmap of their active days (bit i = start + i)."""
+    of an inclusive range of up to 64 days, with a bitmap of their active days (bit i = start + i)."""
+    if (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days > 63:
+        raise ValueError("a bitmap of days holds 64; use operators.bitmaps for longer ranges")
     lo, hi = F.lit(start).cast("date"), F.lit(end).cast("date")
     days = F.datediff(hi, lo) + 1
     rows = events.where(F.col(day).between(lo, hi)).select(user, F.datediff(F.col(day), lo).alias("i")).distinct()

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
+from quarry.functions.dates import utc_date
 from quarry.operators import calls as cl
+from quarry.operators.bitmaps import active_in_periods, daily_bitmaps
 from quarry.sources.tables import read_table
 
 
@@ -59,3 +61,11 @@ def bucket_sample_calls(spark, root):
 
 def sample_calls(spark, root, fraction: float = 0.1, seed: int = 5):
     return cl.hash_sample(_calls(spark, root), "call_id", fraction, seed).select("call_id", "number", "cell", "ts")
+
+
+def weekly_active_callers(spark, root):
+    """Per week from Monday: numbers that called on any of its days, and on every one."""
+    calls = _calls(spark, root).select("number", utc_date(F.col("ts")).alias("day"))
+    maps, _ = daily_bitmaps(calls, "number", "day")
+    week = F.date_sub("day", F.weekday("day"))
+    return active_in_periods(maps, week, 7).withColumnRenamed("period", "week")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from quarry.operators import apps as ap
 from quarry.operators import ml
 from quarry.operators import term_models as tm
 from quarry.runtime import run_dir
+from quarry.sources.files import write_bucketed
 from quarry.sources.tables import read_table, spread, write_and_read
 
 
@@ -143,3 +146,18 @@ def recommender_score(spark, root):
     weights, _, _ = ap.recommender_train(ap.recommender_features(imp, hist))
     weights = write_and_read(weights, f"{run_dir(spark, 'recommender_weights')}/weights")
     return ap.recommender_score(hist, imp, weights, n=5)
+
+
+def device_installs(spark, root):
+    """Impressions and installs per known device beside its number of listed apps.
+
+    Both tables are stored by hash of the device, so joining and grouping them moves no rows.
+    """
+    history = read_table(spark, root, "app_history").select(
+        "device_id", F.size(F.filter(F.split(F.coalesce("devid_applist", F.lit("")), ","), lambda a: a != "")).alias("apps"))
+    shown = read_table(spark, root, "app_impressions").select("device_id", "label")
+    n, tag = int(spark.conf.get("spark.sql.shuffle.partitions")), uuid.uuid4().hex
+    for name, df in (("history", history), ("shown", shown)):
+        write_bucketed(df, f"{name}_{tag}", "device_id", n)
+    joined = spark.table(f"shown_{tag}").hint("merge").join(spark.table(f"history_{tag}"), "device_id")
+    return joined.groupBy("device_id", "apps").agg(F.count("*").alias("impressions"), F.count_if(F.col("label") == 1).alias("installs"))

@@ -178,6 +178,17 @@ def test_classify_referrer(spark):
                    "http://abc.letters/": 6}
 
 
+def test_a_line_break_after_a_host_or_address_spoils_it(spark):
+    """A host with any character but letters, digits, dots and hyphens has source 0; an address
+    that isn't four parts of 0 to 255 has no number."""
+    rules = spark.createDataFrame([(3, "http://bar.com"), (4, "http://b.r")], "id bigint, url string")
+    refs = spark.createDataFrame([("http://bar.com\n",), ("http://bar.com",)], "p_ref string")
+    assert {r.p_ref: r.source_id for r in cs.classify_referrer(refs, rules).collect()} == {"http://bar.com\n": 0, "http://bar.com": 3}
+    ips = spark.createDataFrame([("1.2.3.4\n",), ("1.2.3.4",), ("1.2.3.256",)], "ip string")
+    got = {r.ip: r.n for r in ips.select("ip", cs.ipv4_number(F.col("ip")).alias("n")).collect()}
+    assert got == {"1.2.3.4\n": None, "1.2.3.4": 16909060, "1.2.3.256": None}
+
+
 def test_date_dimension_week_rules(spark):
     e = ev(spark, [dict(s_time=DAY0 + 14 * 86_400_000)])  # 2027-01-01, a Friday
     got = {r["grain"]: r for r in cs.date_dimension(e).collect()}
