@@ -193,10 +193,9 @@ def window_top_pages(spark: SparkSession, source: str, out: str, glob: str | Non
                 .select(start_.alias("window_start"), "p_url", "views"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{pane_table}/batch_id={batch_id}")
-        touched = windows_of(df).select("window_start", "p_url").distinct()
-        current = latest_rows(read_batches(spark, pane_table, pane_schema).where(F.col("batch_id") <= batch_id),
-                              ["pane", "p_url"])
+        new, near = _written_panes(df, pane_table, batch_id, pane_schema, size_s)
+        touched = windows_of(new).select("window_start", "p_url").distinct()
+        current = latest_rows(near, ["pane", "p_url"])
         counts = (windows_of(current).join(touched, ["window_start", "p_url"], "left_semi")
                   .groupBy("window_start", "p_url").agg(F.sum("views").cast("bigint").alias("views")))
         counts.write.mode("overwrite").parquet(f"{window_table}/batch_id={batch_id}")
@@ -211,6 +210,21 @@ def window_top_pages(spark: SparkSession, source: str, out: str, glob: str | Non
         "window_start", F.col("rank").cast("int"), "p_url", "views")
 
 
+def _written_panes(df: DataFrame, table: str, batch_id: int, schema: T.StructType, size_s: int) -> tuple[DataFrame, DataFrame]:
+    """Write a batch of panes; return it as written, and all panes that share a window with any of its.
+
+    Only files with panes of that time are read, so a batch costs the same however long the stream has run.
+    """
+    spark, path = df.sparkSession, f"{table}/batch_id={batch_id}"
+    df.write.mode("overwrite").parquet(path)
+    new = spark.read.schema(schema).parquet(path)
+    first, last = new.agg(F.unix_seconds(F.min("pane")), F.unix_seconds(F.max("pane"))).first()
+    near = read_batches(spark, table, schema).where(F.col("batch_id") <= batch_id)
+    if first is not None:
+        near = near.where(F.col("pane").between(*[F.timestamp_seconds(F.lit(s)) for s in (first - size_s, last + size_s)]))
+    return new, near
+
+
 # ---------------------------------------------------------------- passages
 
 def typed_passage_stream(spark: SparkSession, source: str, glob: str | None, watermark: str | None) -> DataFrame:
@@ -251,10 +265,9 @@ def congestion(spark: SparkSession, source: str, out: str, glob: str | None = No
                 .select("monitor_id", start.alias("window_start"), "passages", "speed_sum"))
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{pane_table}/batch_id={batch_id}")
-        touched = windows_of(df).select("monitor_id", "window_start").distinct()
-        current = latest_rows(read_batches(spark, pane_table, pane_schema).where(F.col("batch_id") <= batch_id),
-                              ["monitor_id", "pane"])
+        new, near = _written_panes(df, pane_table, batch_id, pane_schema, size_s)
+        touched = windows_of(new).select("monitor_id", "window_start").distinct()
+        current = latest_rows(near, ["monitor_id", "pane"])
         sums = (windows_of(current).join(touched, ["monitor_id", "window_start"], "left_semi")
                 .groupBy("monitor_id", "window_start").agg(F.sum("passages").alias("passages"),
                                                            F.sum("speed_sum").alias("speed_sum")))
