@@ -547,3 +547,12 @@ def visitor_profiles(days: DataFrame) -> DataFrame:
     return days.groupBy("u_ud").agg(
         F.min("day").alias("first_day"), F.max("day").alias("last_day"), F.count(F.lit(1)).alias("active_days"),
         F.sum("page_views").alias("page_views"), F.sum("orders").alias("orders"), F.max("member")["u_mid"].alias("member_id"))
+
+
+def visitor_retention(events: DataFrame) -> DataFrame:
+    """Per first day, how many of its new visitors are active again on each later day."""
+    days = events.where(~is_blank(F.col("u_ud"))).groupBy("u_ud").agg(F.collect_set(day_of_ms(F.col("s_time"))).alias("days"))
+    later = days.select(F.array_min("days").alias("first_day"), F.explode("days").alias("day"))
+    per = later.groupBy("first_day", F.datediff("day", "first_day").alias("days_later")).agg(F.count("*").alias("visitors"))
+    cohort = F.max(F.when(F.col("days_later") == 0, F.col("visitors"))).over(Window.partitionBy("first_day"))
+    return per.withColumn("cohort", cohort).withColumn("share", F.col("visitors") / F.col("cohort"))

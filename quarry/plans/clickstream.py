@@ -376,3 +376,8 @@ def rerun_member_day(spark, root, day: str):
     reloaded = F.coalesce(F.col("loaded_day") == F.lit(again), F.lit(False))
     return (spark.read.schema(REGISTRY_SCHEMA).parquet(table)
             .select("member_id", "first_day", "created_at", reloaded.alias("reloaded")))
+
+
+def visitor_retention(spark, root):
+    """How many new visitors of each day come back on each later day."""
+    return cs.visitor_retention(_events(spark, root))

@@ -147,3 +147,11 @@ def test_daily_visitors_shuffle_no_titles_or_urls(spark, data_dir):
     plan = jobs.active_users(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().optimizedPlan().toString()
     aggregates = [line for line in plan.splitlines() if "Aggregate" in line and "min(" in line]
     assert aggregates and not any(c in line for line in aggregates for c in ("p_url", "tt", "b_iev"))
+
+
+def test_retention_counts_each_visitor_once_a_day(spark):
+    rows = [dict(s_time=FIRST + d * DAY + i, en="e_l", u_ud=u) for i, (u, d) in enumerate(
+        [("a", 0), ("a", 0), ("b", 0), ("a", 2), ("c", 2), ("c", 3), ("a", 3), (" ", 1), (None, 0)])]
+    got = {tuple(r) for r in cs.visitor_retention(events(spark, rows)).collect()}
+    first, third = dt.date(2025, 12, 18), dt.date(2025, 12, 20)
+    assert got == {(first, 0, 2, 2, 1.0), (first, 2, 1, 2, 0.5), (first, 3, 1, 2, 0.5), (third, 0, 1, 1, 1.0), (third, 1, 1, 1, 1.0)}
