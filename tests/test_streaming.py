@@ -1,6 +1,7 @@
 """Streams are fed split copies of the tables, several files at a time, with a stop
 and a restart in between; the final sinks must equal the batch results."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.operators.clickstream import dedupe_events
@@ -70,6 +71,16 @@ def test_congestion_windows_equal_batch(spark, data_dir, scratch):
     assert streamed.where("mean_speed * passages - speed_sum > 1e-6").count() == 0
 
 
+@pytest.mark.parametrize(("job", "table"), [(jobs.congestion, "passages")])
+def test_windows_of_a_batch_are_never_gathered_on_the_driver(spark, data_dir, scratch, job, table):
+    """A batch has far more windows than panes, so no broadcast may hold them."""
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1k")
+    try:
+        assert job(spark, f"{data_dir}/sf0.001/{table}.parque[t]", f"{scratch}/out").count() > 1000
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+
+
 def test_first_seen_and_blacklist(spark, data_dir, scratch):
     raw = spark.read.parquet(f"{data_dir}/sf0.001/passages.parquet")
     land(raw, f"{scratch}/staged", 2, ["action_time", "monitor_id", "camera_id"])
