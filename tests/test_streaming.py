@@ -71,7 +71,7 @@ def test_congestion_windows_equal_batch(spark, data_dir, scratch):
     assert streamed.where("mean_speed * passages - speed_sum > 1e-6").count() == 0
 
 
-@pytest.mark.parametrize(("job", "table"), [(jobs.congestion, "passages")])
+@pytest.mark.parametrize(("job", "table"), [(jobs.congestion, "passages"), (jobs.window_top_pages, "access_log")])
 def test_windows_of_a_batch_are_never_gathered_on_the_driver(spark, data_dir, scratch, job, table):
     """A batch has far more windows than panes, so no broadcast may hold them."""
     spark.conf.set("spark.sql.maxBroadcastTableSize", "1k")
