@@ -23,7 +23,7 @@ from quarry.sources.tables import write_and_read
 
 SEED = 16  # bytes of the short strings that are hashed
 SEGMENT = 4 << 20
-CHUNK = 3 << 20
+CHUNK = 1 << 18  # bytes of pieces sorted at once: their arrays stay in the processor's cache
 PLAIN, PERIODIC, CROWDED = 0, 1, 2  # kinds of runs: periodic ones may repeat themselves
 
 
@@ -37,18 +37,26 @@ def _eights(text: np.ndarray) -> np.ndarray:
 
 def _sorted_directly(at: np.ndarray, eights: np.ndarray, depth: int) -> np.ndarray:
     """Positions ``at`` in the order of the first ``depth`` bytes from there."""
+    if not len(at):
+        return at
     padded = np.concatenate([eights, np.zeros(depth + 8, np.uint64)])
-    at = at[np.argsort(padded[at], kind="stable")]
+    at = at[np.argsort(padded[at])]
     key = padded[at]
     new = np.concatenate([[True], key[1:] != key[:-1]])
+    tied = np.arange(len(at))
     for deep in range(8, depth, 8):
-        tied = np.flatnonzero(~new | ~np.append(new[1:], True))
+        keep = ~new | ~np.append(new[1:], True)
+        tied, new = tied[keep], new[keep]
         if not len(tied):
             break
-        group, key = np.cumsum(new)[tied], padded[at[tied] + deep]
-        order = np.lexsort((key, group))
-        at[tied], key = at[tied][order], key[order]
-        new[tied] |= np.concatenate([[True], key[1:] != key[:-1]])
+        group, key = np.cumsum(new), padded[at[tied] + deep]
+        # In repeated text most groups stay whole; only those whose next bytes differ are sorted.
+        splits = np.zeros(group[-1] + 1, bool)
+        splits[group[1:][~new[1:] & (key[1:] != key[:-1])]] = True
+        split = np.flatnonzero(splits[group])
+        order = split[np.lexsort((key[split], group[split]))]
+        at[tied[split]], key[split] = at[tied[order]], key[order]
+        new[1:] |= key[1:] != key[:-1]
     return at
 
 
@@ -110,15 +118,11 @@ def first_windows(pieces: list[bytes], doc: np.ndarray, start: np.ndarray, lengt
     for deep in [*range(0, length - 8, 8), length - 8]:
         key = eights[order + deep]
         new[1:] |= key[1:] != key[:-1]
-    d, s = doc[owner[order]], start[owner[order]] + offset[order]
-    group = np.cumsum(new)
-    by_place = np.lexsort((s, d, group))
-    firsts = by_place[np.diff(group[by_place], prepend=0) != 0]
-    d, s = d[firsts], s[firsts]
-    order = np.lexsort((s, d))
-    d, s = d[order], s[order]
-    cut = np.flatnonzero(np.concatenate([[True], (d[1:] != d[:-1]) | (s[1:] != s[:-1] + 1)]))
-    return d[cut], s[cut], np.diff(cut, append=len(d))
+    docs, rank = np.unique(doc, return_inverse=True)
+    place = ((rank << 40) + start)[owner[order]] + offset[order]  # one number that sorts as (doc, start)
+    firsts = np.sort(np.minimum.reduceat(place, np.flatnonzero(new))) if len(place) else place
+    cut = np.flatnonzero(np.diff(firsts, prepend=-2) != 1)
+    return docs[firsts[cut] >> 40], firsts[cut] & ((1 << 40) - 1), np.diff(cut, append=len(firsts))
 
 
 def keyed_runs(text: np.ndarray, doc_end: np.ndarray, length: int
@@ -148,13 +152,13 @@ def keyed_runs(text: np.ndarray, doc_end: np.ndarray, length: int
     cut = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (good[1:] != good[:-1] + 1)])) if len(good) else good
     start, size, key = good[cut], np.diff(cut, append=len(good)), key[cut]
     repeats = np.zeros(len(start), bool)
-    for i in range(0, len(start), 1 << 15):
-        a, k = start[i:i + (1 << 15)], key[i:i + (1 << 15), None]
-        at = np.arange(span)
-        left = (h[a[:, None] + at] == k).argmax(1) + a
-        last = a + size[i:i + (1 << 15)] + span - 2
-        right = last - (h[last[:, None] - at] == k).argmax(1)
-        repeats[i:i + (1 << 15)] = left != right
+    spans = np.lib.stride_tricks.sliding_window_view(h, span)
+    for i in range(0, len(start), 1 << 10):  # few enough to stay in the processor's cache
+        a, k = start[i:i + (1 << 10)], key[i:i + (1 << 10), None]
+        last = a + size[i:i + (1 << 10)] - 1
+        left = a + (spans[a] == k).argmax(1)
+        right = last + span - 1 - (spans[last] == k)[:, ::-1].argmax(1)
+        repeats[i:i + (1 << 10)] = left != right
     return key.view(np.int64), start, size, repeats
 
 

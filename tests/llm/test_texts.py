@@ -41,6 +41,21 @@ def test_suffix_array_is_sorted():
         assert sorted(order.tolist()) == list(range(700)) and cut == sorted(cut)
 
 
+def test_first_windows_match_brute_force():
+    rng = np.random.default_rng(5)
+    base = rng.integers(97, 100, 400).astype(np.uint8).tobytes()
+    pieces = [base[a:a + n] for a, n in rng.integers(1, 200, (30, 2)).tolist()] + [b"a" * 90, b"a" * 70]
+    doc, start = rng.permutation(32) * 10 ** 12 - 5, rng.integers(0, 10 ** 9, 32)
+    firsts = {}
+    for d, s, piece in sorted(zip(doc.tolist(), start.tolist(), pieces, strict=True)):
+        for i in range(len(piece) - 39):
+            firsts.setdefault(piece[i:i + 40], (d, s + i))
+    got = repeats.first_windows(pieces, doc, start, 40)
+    assert sorted(firsts.values()) == [(d, s + i) for d, s, n in zip(*map(np.ndarray.tolist, got), strict=True) for i in range(n)]
+    short = repeats.first_windows([b"shorter", b"than a window"], np.array([1, 2]), np.array([0, 0]), 40)
+    assert [len(x) for x in short] == [0, 0, 0]
+
+
 def test_shared_lines_stay_in_the_last_document(spark):
     line = "  This line is in MANY documents\t"
     texts = ["a\n" + line, line.upper() + "\nb\n" + line, line, "only here, but long enough to count\n", None]
