@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_utc
 from quarry.functions.text import strip_ws
 from quarry.operators.relational import even_join, top_n_per_group
-from quarry.runtime import cut_lineage
+from quarry.runtime import cut_lineage, ship_with_tasks
+
+ship_with_tasks(__name__)
 
 # Preference weight of each shop action.
 ACTION_WEIGHTS = {"click": 1, "collect": 2, "cart": 3, "alipay": 4}
@@ -36,17 +41,65 @@ def item_cooccurrence(prefs: DataFrame) -> DataFrame:
     return even_join(a, b, "user_id").groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("users"))
 
 
-def item_cf_recommend(prefs: DataFrame, cooc: DataFrame, n: int = 10) -> DataFrame:
+def _numbered(column: pa.ChunkedArray) -> tuple[np.ndarray, pa.Array]:
+    """The number of each value in the sorted distinct values, and these; null comes first."""
+    coded = column.combine_chunks().dictionary_encode(null_encoding="encode")
+    order = pc.sort_indices(coded.dictionary, null_placement="at_start").to_numpy()
+    number = np.empty(len(order), np.int64)
+    number[order] = np.arange(len(order))
+    return number[coded.indices.to_numpy()], coded.dictionary.take(pa.array(order))
+
+
+def _best_items(n: int, cells: int = 1 << 20):
+    """Scores of a block of users for a share of the items, and each user's ``n`` best of these."""
+    def each(prefs: pa.Table, cooc: pa.Table) -> pa.Table:
+        (user, users), (a, known), (b, items) = map(_numbered, (prefs["user_id"], cooc["item_id"], cooc["item_b"]))
+        by_item = np.argsort(a, kind="stable")
+        b, shared = b[by_item], cooc["users"].to_numpy()[by_item]
+        first = np.searchsorted(a[by_item], np.arange(len(known) + 1))
+        item = pc.fill_null(pc.index_in(prefs["item_id"], value_set=known), -1).to_numpy()
+        at = np.flatnonzero(item >= 0)
+        at = at[np.argsort(user[at], kind="stable")]
+        user, item, score = user[at], item[at], prefs["score"].to_numpy()[at]
+        found = [np.empty((3, 0), np.int64)]
+        step = max(1, cells // max(1, len(items)))
+        for low in range(0, len(users), step):
+            own = slice(*np.searchsorted(user, [low, low + step]))
+            size = first[item[own] + 1] - first[item[own]]
+            pair = np.arange(size.sum()) + np.repeat(first[item[own]] - np.cumsum(size) + size, size)
+            total = np.zeros((min(step, len(users) - low), len(items)), np.int64)
+            np.add.at(total.reshape(-1), np.repeat((user[own] - low) * len(items), size) + b[pair],
+                      shared[pair] * np.repeat(score[own], size))
+            least = np.partition(total, -n, axis=1)[:, -n, None] if n < len(items) else 1
+            u, i = np.nonzero(total >= np.maximum(least, 1))
+            order = np.lexsort((i, -total[u, i], u))
+            u, i = u[order], i[order]
+            best = np.arange(len(u)) - np.searchsorted(u, u) < n
+            found.append(np.stack([u[best] + low, i[best], total[u[best], i[best]]]))
+        u, i, total = np.concatenate(found, axis=1)
+        return pa.table({"user_id": users.take(pa.array(u)), "item_id": items.take(pa.array(i)), "score": total})
+    return each
+
+
+def item_cf_recommend(prefs: DataFrame, cooc: DataFrame, n: int = 10, block: int = 4_000_000) -> DataFrame:
     """score(u, j) = sum over i of users(i, j) x score(u, i); top ``n`` per user.
 
-    A popular item has many users and many neighbours, so these meet in blocks.
+    There are far more scores than rows of either input. So blocks of users meet shares of the
+    items, each of about ``block`` rows, and only the ``n`` best of each such pair go on.
     """
     prefs, cooc = cut_lineage(prefs), cut_lineage(cooc.withColumnRenamed("item_a", "item_id"))
-    s = even_join(prefs, cooc, "item_id").groupBy("user_id", "item_b").agg(
-        F.sum(F.col("users") * F.col("score")).cast("bigint").alias("score"))
-    s = s.where(F.col("score") > 0)
-    ranked = top_n_per_group(s, ["user_id"], [F.col("score").desc(), F.col("item_b")], n)
-    return ranked.select("user_id", F.col("rank").cast("int"), F.col("item_b").alias("item_id"), "score")
+    shares = -(-cooc.count() // block) or 1
+    blocks = max(-(-prefs.count() // block), -(-2 * prefs.sparkSession.sparkContext.defaultParallelism // shares))
+
+    def dealt(df: DataFrame, by: str, own: str, parts: int, other: str, others: int) -> DataFrame:
+        return df.where("item_id is not null").select(
+            *df.columns, F.pmod(F.xxhash64(by), F.lit(parts)).alias(own),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long"))).alias(other))
+    left = dealt(prefs, "user_id", "_block", blocks, "_share", shares).groupBy("_block", "_share")
+    right = dealt(cooc, "item_b", "_share", shares, "_block", blocks).groupBy("_block", "_share")
+    best = left.cogroup(right).applyInArrow(_best_items(n), "user_id string, item_id string, score long")
+    ranked = top_n_per_group(best, ["user_id"], [F.col("score").desc(), F.col("item_id")], n)
+    return ranked.select("user_id", F.col("rank").cast("int"), "item_id", "score")
 
 
 def item_top_users(actions: DataFrame, n: int = 3) -> DataFrame:

@@ -88,6 +88,20 @@ def test_cooccurrence_symmetric_with_diagonal(spark):
     assert cg == {"u1": (["i1"], []), "u2": ([], ["i2"])}
 
 
+def test_recommendations_in_blocks_match_brute_force(spark):
+    prefs = {(f"u{u}", f"i{i}"): 1 + u * i % 4 for u in range(30) for i in range(25) if (u * 7 + i * 5) % 6 < 2}
+    df = spark.createDataFrame([(*k, s) for k, s in prefs.items()], "user_id string, item_id string, score long")
+    users, want = {}, set()
+    for u, i in prefs:
+        users.setdefault(i, set()).add(u)
+    for u in {u for u, _ in prefs}:
+        scores = {j: sum(len(users[i] & users[j]) * s for (v, i), s in prefs.items() if v == u) for j in users}
+        best = sorted((-s, j) for j, s in scores.items() if s > 0)[:4]
+        want |= {(u, rank, j, -s) for rank, (s, j) in enumerate(best, 1)}
+    for block in (40, 4_000_000):
+        assert set(map(tuple, sh.item_cf_recommend(df, sh.item_cooccurrence(df), 4, block).collect())) == want
+
+
 def test_a_busy_user_changes_no_counts(spark):
     """With eight shuffle partitions, a user with more than 1/32 of the rows is joined in blocks."""
     rows = [("busy", f"i{i}", 1) for i in range(60)] + [(f"u{i % 40}", f"i{i % 7}", 2) for i in range(280)]
