@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import utc_date, utc_hour, utc_trunc_minute
 from quarry.operators.aggregates import register_trimmed_mean
-from quarry.operators.relational import top_n_per_group
-from quarry.runtime import checked_broadcast
+from quarry.operators.relational import top_n_per_group, with_dense_index
+from quarry.runtime import checked_broadcast, cut_lineage
 
 
 def monitor_health(passages: DataFrame, cameras: DataFrame) -> DataFrame:
@@ -234,22 +234,34 @@ def car_following(passages: DataFrame, first: str | None = None, last: str | Non
     """Cars that pass the same monitors as another car shortly after it, on the same day.
 
     Optional: an inclusive date range and the followed cars. Passages meet only within a
-    monitor and a time slot, so a busy monitor is spread over its slots.
+    monitor and a time slot, so a busy monitor is spread over its slots. Cars are numbered, the
+    followers of a passage travel as one list of numbers, and only those met often enough become rows.
     """
     rows = passages.select("date", "monitor_id", "car", F.unix_seconds("action_time").alias("t")).distinct()
     if first:
         rows = rows.where(F.col("date") >= F.lit(first).cast("date"))
     if last:
         rows = rows.where(F.col("date") <= F.lit(last).cast("date"))
+    rows = cut_lineage(rows)
+    numbers = with_dense_index(rows.select("car").distinct(), [F.col("car")], "id").select("car", F.col("id").cast("int"))
     ahead = rows.where(F.col("car").isin(*cars)) if cars is not None else rows
+    ahead, rows = (df.join(numbers, "car").select("date", "monitor_id", F.col("id").alias("car"), "t") for df in (ahead, rows))
     slot = F.floor(F.col("t") / seconds)
-    ahead = ahead.withColumn("slot", F.explode(F.array(slot, slot + 1))).withColumnRenamed("t", "t0")
-    behind = rows.withColumn("slot", slot).withColumnRenamed("car", "follower")
-    pairs = ahead.join(behind, ["date", "monitor_id", "slot"]).where(
-        (F.col("car") != F.col("follower")) & (F.col("t") > F.col("t0")) & (F.col("t") <= F.col("t0") + seconds))
-    return (pairs.select("date", "car", "follower", "monitor_id").distinct()
-            .groupBy("date", "car", "follower").agg(F.count(F.lit(1)).alias("monitors"))
-            .where(F.col("monitors") >= monitors))
+    ahead = ahead.withColumn("slot", F.explode(F.array(slot, slot + 1)))
+    slots = rows.groupBy("date", "monitor_id", slot.alias("slot")).agg(F.collect_list(F.struct("t", "car")).alias("near"))
+    behind = F.filter("near", lambda x: (x["car"] != F.col("car")) & (x["t"] > F.col("t")) & (x["t"] <= F.col("t") + seconds))
+    met = (ahead.join(slots, ["date", "monitor_id", "slot"])
+           .select("date", "car", "monitor_id", F.transform(behind, lambda x: x["car"]).alias("followers"))
+           .repartition("date", "car")  # serves all groupings below
+           .groupBy("date", "car", "monitor_id").agg(F.array_distinct(F.flatten(F.collect_list("followers"))).alias("followers"))
+           .groupBy("date", "car").agg(F.sort_array(F.flatten(F.collect_list("followers"))).alias("met")))
+    # A follower stands there once for each monitor: it has m - monitors + 1 places with itself ``monitors`` - 1 places on.
+    often = F.filter("met", lambda x, i: x == F.get("met", i + (monitors - 1)))
+    found = (met.select("date", "car", F.explode(often).alias("follower"))
+             .groupBy("date", "car", "follower").agg((F.count(F.lit(1)) + (monitors - 1)).alias("monitors")))
+    for c in ("car", "follower"):
+        found = found.join(numbers.select(F.col("id").alias(c), F.col("car").alias("name")), c).drop(c).withColumnRenamed("name", c)
+    return found.select("date", "car", "follower", "monitors")
 
 
 def monitor_typical_speed(passages: DataFrame) -> DataFrame:
