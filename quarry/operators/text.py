@@ -8,6 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.text import tokens
+from quarry.operators.relational import skewed_lookup
+from quarry.runtime import cut_lineage
+from quarry.sources.tables import computed_once
+
+# At most so many terms are broadcast with their document counts.
+FREQUENT_TERMS = 100_000
 
 
 def term_counts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -24,18 +30,33 @@ def word_count(docs: DataFrame) -> DataFrame:
 
 def tf_idf(docs: DataFrame, integer_idf: bool = False) -> DataFrame:
     """tf = count / document length; tfidf = tf x ln(N / df), rounded half-up to five
-    decimals. ``integer_idf=True`` divides N by df as integers first."""
-    n_docs = docs.select(F.count_distinct("doc_id")).scalar()
-    tc = term_counts(docs)
-    lengths = tc.groupBy("doc_id").agg(F.sum("c").alias("len"))
-    dfs = tc.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    decimals. ``integer_idf=True`` divides N by df as integers first.
+
+    Terms are counted within each text, so texts aren't shuffled unless a doc_id has several. Of
+    the counts, only those of rare terms are shuffled to meet their df.
+    """
+    n_rows, n_docs = docs.agg(F.count("*"), F.count_distinct("doc_id")).first()
+    words = docs.select("doc_id", tokens(F.col("text")).alias("words"))
+    if n_docs < n_rows:
+        words = words.groupBy("doc_id").agg(F.flatten(F.collect_list("words")).alias("words"))
+    tc = counted_in_place(words)
+    dfs = cut_lineage(tc.groupBy("term").agg(F.count(F.lit(1)).alias("df")))
     ratio = F.floor(n_docs / F.col("df")) if integer_idf else n_docs / F.col("df")
-    j = tc.join(lengths, "doc_id").join(dfs, "term")
+    j = skewed_lookup(tc.where(F.col("doc_id").isNotNull()), dfs, "term", "df", parts=FREQUENT_TERMS)
     tf = F.col("c") / F.col("len")
     return j.select("doc_id", "term", tf.alias("tf"), F.col("df").cast("bigint"),
                     F.round(tf * F.ln(ratio), 5).alias("tfidf"))
 
 
+def counted_in_place(docs: DataFrame) -> DataFrame:
+    """(doc_id, len, term, c) from (doc_id, words), without a shuffle: sorted words end a run where the next one differs."""
+    run = computed_once(docs.where(F.size("words") > 0).select("doc_id", F.sort_array("words").alias("w")), len=F.size("w"))
+    ends = F.filter(F.sequence(F.lit(1), F.col("len")), lambda i: ~F.get("w", i - 1).eqNullSafe(F.get("w", i)))
+    run = computed_once(run, ends=ends)
+    return run.select("doc_id", "len", F.inline(F.transform("ends", lambda e, k: F.struct(
+        F.get("w", e - 1).alias("term"), (e - F.coalesce(F.get("ends", k - 1), F.lit(0))).alias("c")))))
+
+
 def hashed_tf_idf(docs: DataFrame, buckets: int = 1000) -> DataFrame:
     """Hashed term counts (MurmurHash3 x86 32-bit, seed 42, via ``HashingTF``) weighted
     by ln((N + 1) / (df + 1))."""
