@@ -1,10 +1,12 @@
 """Results beside plain Python, and what travels between tasks or to Python workers."""
 
 import datetime as dt
+import html
 import re
 from collections import Counter
 from math import log
 
+from quarry.operators import search as se
 from quarry.operators import text as tx
 from quarry.operators import traffic as tr
 
@@ -22,6 +24,13 @@ def test_tf_idf_counts_terms_in_place(spark):
     assert "hashpartitioning(doc_id" not in plan
 
 
+def test_only_references_reach_python(spark):
+    texts = ["a &amp; b", "&lt;x&gt;", "&notit; &ampx &#65;&#x42 &#0; &bogus; & &&amp;", "plain", "", None, "&amp;", "&copy", "é&eacute;\n&nbsp;|", "a&#128;b&;"]
+    out = spark.createDataFrame([(t,) for t in texts], "t string").select("t", se.unescape_entities(se.F.col("t")).alias("u"))
+    assert {r.t: r.u for r in out.collect()} == {t: t if t is None else html.unescape(t) for t in texts}
+    assert "_unescape(regexp_extract_all(" in out._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_followers_are_shuffled_as_lists(spark):
     rows = spark.createDataFrame([(dt.date(2027, 1, 5), f"m{m}", c, dt.datetime(2027, 1, 5, 9, m, s)) for m in range(3) for c, s in (("a", 0), ("b", 9))],
                                  "date date, monitor_id string, car string, action_time timestamp")
