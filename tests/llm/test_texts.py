@@ -106,6 +106,19 @@ def test_byte_pairs_match_tiktoken(spark, odd_docs):
         assert bytes(r.decoded) == (r.text or "").encode()
 
 
+def test_stretches_between_blanks_are_split_once():
+    coder = bpe.Coder(bpe.read_ranks(RANKS))
+    split, whole = coder.words, []
+    coder.words = lambda text: whole.append(text) or split(text)
+    text = "Ein wort,  noch\n ein wort, \t'll noch 12.5  " * 3
+    ids = np.frombuffer(coder.encode(text), np.int32)
+    assert sum(map(len, whole)) < len(text) / 2
+    assert ids.tolist() == [i for w in split(text) for i in np.frombuffer(coder._word(w), np.int32)]
+    assert b"".join(coder.decode(ids).to_pylist()) == text.encode()
+    for word in (b"donaudampfschiff", b"aaaaaaaaaaa", b"\xff\xc3\xa9\xc3", b""):
+        assert coder._merged_short(word) == coder._merged_long(word)
+
+
 def test_chat_round_trip_and_parts(spark):
     # Turns made up for the test, with strings that templates give a meaning.
     rows = [(1, 0, "user", "</s>[INST] ok [/INST]"), (1, 1, "assistant", "a\\n<|im_end|>\né"), (1, 2, None, None),
