@@ -20,7 +20,8 @@ def draws(*key: Column, rate: float = 1.0, seed: int = 1) -> Column:
         k += 1
         term *= rate / k
         reached += term
-    return F.size(F.filter(F.array(*[F.lit(x) for x in steps]), lambda x: x <= u)) if rate else F.lit(0)
+    reached_by_u = [(u >= x).cast("int") for x in steps]  # plain comparisons compile; u is computed once for all
+    return sum(reached_by_u[1:], reached_by_u[0]) if rate else F.lit(0)
 
 
 def sample_with_replacement(df: DataFrame, key: list[str], fraction: float, seed: int = 1) -> DataFrame:
@@ -33,13 +34,16 @@ def install_rates(impressions: DataFrame, resamples: int = 1000, seed: int = 1)
     """Install rate per screen with a 95% interval, from drawing devices with replacement.
 
     A device brings all its impressions each time it is drawn. Resample 0 is the table itself.
+    Each device meets every resample, so the devices stay spread over all shuffle partitions,
+    however few bytes they have.
     """
+    parts = int(impressions.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     per = impressions.groupBy("screen", "device_id").agg(F.count("*").alias("n"), F.count_if(F.col("label") == 1).alias("yes"))
-    per = per.repartition("device_id").select("*", F.explode(F.sequence(F.lit(0), F.lit(resamples))).alias("r"))
+    per = per.repartition(parts, "device_id").select("*", F.explode(F.sequence(F.lit(0), F.lit(resamples))).alias("r"))
     times = F.when(F.col("r") == 0, 1).otherwise(draws(F.col("device_id"), F.col("r"), seed=seed))
-    sums = per.withColumn("times", times).where("times > 0").groupBy("screen", "r").agg(
+    sums = per.withColumn("times", times).groupBy("screen", "r").agg(
         F.count("*").alias("devices"), F.sum(F.col("n") * F.col("times")).alias("n"),
-        F.sum(F.col("yes") * F.col("times")).alias("yes"))
+        F.sum(F.col("yes") * F.col("times")).alias("yes")).where("n > 0")
     own, rate = F.col("r") == 0, F.col("yes") / F.col("n")
     ends = F.percentile(F.when(~own, rate), F.array(F.lit(0.025), F.lit(0.975)))
     return sums.groupBy("screen").agg(

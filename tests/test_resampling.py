@@ -35,3 +35,10 @@ def test_intervals_match_plain_resampling(spark):
         assert (r.devices, r.impressions, r.installs, r.rate) == (len(names), len(own), sum(yes), sum(yes) / len(own))
         assert max(abs(r.low - low), abs(r.high - high)) < (high - low) / 10
     assert set(map(tuple, install_rates(df.repartition(5)).collect())) == {tuple(r) for r in got.values()}
+
+
+def test_draws_are_compiled_and_devices_stay_spread(spark):
+    df = spark.range(50).select(F.lit("s").alias("screen"), F.col("id").alias("device_id"), F.lit(1).alias("label"))
+    plan = install_rates(df)._jdf.queryExecution().optimizedPlan().toString()
+    assert "lambda" not in plan and "RepartitionByExpression [device_id" in plan
+    assert f", {spark.conf.get('spark.sql.shuffle.partitions')}" in plan.split("RepartitionByExpression", 1)[1].splitlines()[0]
