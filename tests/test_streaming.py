@@ -135,3 +135,20 @@ def test_window_top_pages_equal_batch(spark, data_dir, scratch):
     want = counts.withColumn("rank", F.row_number().over(w)).where("rank <= 3").select("window_start", "rank", "p_url", "views")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0
+
+
+def test_hours_of_a_log_get_few_files(spark, scratch):
+    import glob
+    # Log lines made up for the test: 60 hours with 40 lines each.
+    line = F.concat(F.lit("10.0.0.1^A"), 1_798_700_000 + F.col("id") % 60 * 3600, F.lit(".5^Ahost^A/x.gif?en=e_pv&n="), F.col("id"))
+    log = spark.range(2400).select(*[{"source_file": F.lit("/logs/a"), "line_no": F.col("id"), "line": line}.get(
+        f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in al.ACCESS_LOG_SCHEMA])
+    log.write.parquet(f"{scratch}/log/part")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = jobs.log_to_hour_folders(spark, f"{scratch}/log/*", f"{scratch}/out")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert out.count() == 2400 and out.select("bucket").distinct().count() == 60
+    assert len(glob.glob(f"{scratch}/out/hours/**/*.txt", recursive=True)) < 60 + 8
+    assert spark.read.text(f"{scratch}/out/hours").select("value").exceptAll(log.select("line")).isEmpty()
