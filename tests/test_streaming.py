@@ -152,3 +152,9 @@ def test_hours_of_a_log_get_few_files(spark, scratch):
     assert out.count() == 2400 and out.select("bucket").distinct().count() == 60
     assert len(glob.glob(f"{scratch}/out/hours/**/*.txt", recursive=True)) < 60 + 8
     assert spark.read.text(f"{scratch}/out/hours").select("value").exceptAll(log.select("line")).isEmpty()
+
+
+def test_days_of_a_batch_are_those_of_its_events(spark, data_dir):
+    log = spark.read.parquet(f"{data_dir}/sf0.001/access_log.parquet")
+    times, events = al.valid_times(log), al.parse_lines(log).select("s_time")
+    assert times.exceptAll(events).isEmpty() and events.exceptAll(times).isEmpty()
