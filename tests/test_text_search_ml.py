@@ -113,3 +113,11 @@ def test_split_is_reproducible_and_row_independent(spark):
     assert all(a[k] == v for k, v in b.items())
     share = sum(v == "test" for v in a.values()) / len(a)
     assert abs(share - 0.2) < 0.02
+
+
+def test_spectrum_of_a_text_is_that_of_its_code_points(spark):
+    texts = ["abcabc é中😀 abc", "", "x"]
+    rows = [(i, t, [float(ord(c)) for c in t]) for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, "id long, text string, signal array<double>")
+    of_text, of_signal = ([r.spectrum for r in ml.spectrum_features(df, "id", c, 6).orderBy("id").collect()] for c in ("text", "signal"))
+    assert of_text == of_signal and any(of_text[0])
