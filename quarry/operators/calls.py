@@ -60,24 +60,25 @@ def pagerank(edges: DataFrame, nodes: DataFrame, damping: float = 0.85, tol: flo
     """PageRank with dangling rank spread evenly, iterated until the largest relative
     change of a rank is below ``tol``.
 
-    Each step joins the ranks to the edges on the source and sums on the target. The
+    Each step joins the ranks to the sources' lists of targets, which takes less shuffling
+    than single edges, and sums on the target. The
     new ranks are checkpointed to the shared folder every step, so lineage stays one
     step long; one aggregate per step yields both the change and the next dangling mass.
     """
     spark = edges.sparkSession
-    e = edges.select("src", "dst").distinct()
-    outdeg = e.groupBy("src").agg(F.count(F.lit(1)).alias("out"))
+    wired = cut_lineage(edges.select("src", "dst").distinct().groupBy("src").agg(
+        F.count(F.lit(1)).alias("out"), F.collect_list("dst").alias("targets")))
     v = cut_lineage(nodes.select("node").distinct()
-                    .join(outdeg.withColumnRenamed("src", "node"), "node", "left").fillna(0, subset=["out"]))
+                    .join(wired.select(F.col("src").alias("node"), "out"), "node", "left").fillna(0, subset=["out"]))
     n = v.count()
     if n == 0:
         return spark.createDataFrame([], "node string, out_degree int, rank double")
-    wired = cut_lineage(e.join(outdeg, "src"))
     ranks = cut_lineage(v.select("node", "out", F.lit(1.0 / n).alias("rank")))
     dangling = ranks.where(F.col("out") == 0).agg(F.coalesce(F.sum("rank"), F.lit(0.0))).first()[0]
     for _ in range(max_iter):
-        contrib = (wired.join(ranks.select(F.col("node").alias("src"), "rank"), "src")
-                   .groupBy("dst").agg(F.sum(F.col("rank") / F.col("out")).alias("c")))
+        shares = ranks.where("out > 0").select(F.col("node").alias("src"), (F.col("rank") / F.col("out")).alias("share"))
+        contrib = (wired.select("src", "targets").join(shares, "src").select(F.explode("targets").alias("dst"), "share")
+                   .groupBy("dst").agg(F.sum("share").alias("c")))
         new = (ranks.select("node", "out", F.col("rank").alias("prev"))
                .join(contrib.withColumnRenamed("dst", "node"), "node", "left")
                .select("node", "out", "prev",

@@ -111,3 +111,16 @@ def test_a_busy_user_changes_no_counts(spark):
         users.setdefault(i, set()).add(u)
     got = {(r.item_a, r.item_b): r.users for r in sh.item_cooccurrence(prefs).collect()}
     assert got == {(i, j): len(users[i] & users[j]) for i in users for j in users if users[i] & users[j]}
+
+
+def test_pagerank_moves_no_single_edges(spark, monkeypatch):
+    from quarry.operators import calls
+    kept, cut = [], calls.cut_lineage
+    monkeypatch.setattr(calls, "cut_lineage", lambda df: kept.append(cut(df)) or kept[-1])
+    edges = spark.range(30).select((F.col("id") % 6).cast("string").alias("src"), (F.col("id") % 5).cast("string").alias("dst"))
+    edges = edges.where("src != dst")
+    nodes = edges.select(F.col("src").alias("node")).union(edges.select("dst"))
+    ranks = calls.pagerank(edges.union(edges), nodes, max_iter=2).collect()
+    assert {r.node: r.out_degree for r in ranks} == {**dict.fromkeys("01234", 4), "5": 5}
+    assert abs(sum(r.rank for r in ranks) - 1) < 1e-12
+    assert max(df.count() for df in kept) == 6
